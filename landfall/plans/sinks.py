@@ -44,3 +44,11 @@ def landed_day_read(spark: SparkSession, folder: str) -> DataFrame:
     data_schema = landed.drop("year", "month", "day").schema
     return (read_landed(spark, out, "PARQUET", data_schema)
             .where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day)))
+
+
+# Reference SQL (DuckDB): the Parquet and JSON round trips return the table unchanged,
+# and the one-day read returns that day's rows.
+
+LANDED_ROWS_SQL = "SELECT * FROM landed_logs"
+
+LANDED_DAY_SQL = "SELECT * FROM landed_logs WHERE year = '2026' AND month = '03' AND day = '01'"
