@@ -116,11 +116,12 @@ def _check_output_owner(spark: SparkSession, spec: LandingSpec) -> None:
 
 
 def start_landing(spark: SparkSession, spec: LandingSpec, records: Records,
-                  available_now: bool = False) -> StreamingQuery:
+                  available_now: bool = False, trigger_interval: str | None = None) -> StreamingQuery:
     """Start the landing query over a streaming frame of delivery records.
 
     With ``available_now`` the query lands everything available and stops;
-    otherwise it runs one buffer every ``interval_minutes`` until stopped.
+    otherwise it runs one buffer every ``interval_minutes`` (or every
+    ``trigger_interval``, such as ``"10 seconds"``) until stopped.
     """
     if not spec.checkpoint_path:
         raise SpecError("missing_checkpoint", "a streaming landing job needs a checkpoint_path")
@@ -137,7 +138,7 @@ def start_landing(spark: SparkSession, spec: LandingSpec, records: Records,
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{job.interval_minutes} minutes")
+        writer = writer.trigger(processingTime=trigger_interval or f"{job.interval_minutes} minutes")
     return writer.start(spec.output_path)
 
 
