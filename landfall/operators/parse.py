@@ -96,9 +96,13 @@ def parse_json(df: DataFrame, schema: T.StructType, data_col: str = "data",
     """Decode and parse JSON payloads: ``keep`` columns, then the schema's fields."""
     kept = _keep_cols(df, keep)
     rows = json_payload_rows(decode_payload(data_col), schema)
+    # posexplode_outer plus a filter on the generated position keeps the
+    # payload-to-rows expansion of inline; the filter references generated
+    # output, so it stays above the generator and the parse runs once per payload.
     return (df.select(*kept, rows.alias("_rows"))
-              .select(*kept, F.inline("_rows"))
-              .select(*kept, *[F.col(f"`{f.name}`") for f in schema.fields]))
+              .select(*kept, F.posexplode_outer("_rows").alias("_pos", "_row"))
+              .where(F.col("_pos").isNotNull())
+              .select(*kept, *[F.col("_row").getField(f.name).alias(f.name) for f in schema.fields]))
 
 
 def parse_csv(df: DataFrame, schema: T.StructType, data_col: str = "data",

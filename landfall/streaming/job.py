@@ -93,9 +93,23 @@ def landing_rows(records: Records, job: LandingJob) -> DataFrame:
         rows = with_processing_date(rows, clock=spec.clock, tz=spec.time_zone, names=job.partition_cols)
     if spec.num_partitions is not None:
         rows = rows.repartition(spec.num_partitions)
+    elif spec.partition_by == "event_time":
+        rows = cluster_by_folder(rows, job.partition_cols)
     return rows
 
 
+def cluster_by_folder(rows: DataFrame, partition_cols: tuple[str, ...]) -> DataFrame:
+    """Group rows by their output folder before writing.
+
+    Every write task otherwise opens one file per folder it meets, so event-time
+    folders (one per hour) would get one file per input split each.  The
+    rebalance hint hash-partitions by folder; with adaptive execution on, Spark
+    also splits a hot folder over several tasks and merges small ones, so files
+    stay near one per folder and no task holds a whole hot hour.
+    """
+    return rows.hint("rebalance", *partition_cols)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -203,3 +203,4 @@ def test_no_python_in_parse_plans(spark):
         parsing.parse_json(spark, data_folder("sf0.001")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+    assert plan.count("from_json") == 2, "each payload must be parsed once per branch"
