@@ -80,6 +80,11 @@ def landing_rows(records: Records, job: LandingJob) -> DataFrame:
     one query under one checkpoint.
     """
     spec = job.spec
+    spread_before_parse = spec.num_partitions is not None and isinstance(records, DataFrame)
+    if spread_before_parse:
+        # Round-robin the raw payloads: parsing then runs in num_partitions tasks
+        # even when a source gives few splits (a hot shard is one split).
+        records = records.repartition(spec.num_partitions)
     if not isinstance(records, DataFrame):
         for fmt in records:
             normalise_format(fmt, INPUT_FORMATS, "input")
@@ -92,7 +97,8 @@ def landing_rows(records: Records, job: LandingJob) -> DataFrame:
     else:
         rows = with_processing_date(rows, clock=spec.clock, tz=spec.time_zone, names=job.partition_cols)
     if spec.num_partitions is not None:
-        rows = rows.repartition(spec.num_partitions)
+        if not spread_before_parse:
+            rows = rows.repartition(spec.num_partitions)
     elif spec.partition_by == "event_time":
         rows = cluster_by_folder(rows, job.partition_cols)
     return rows
