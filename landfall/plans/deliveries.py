@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from landfall.operators import deliveries
+from landfall.operators import deliveries, streams
 from landfall.plans.tables import (
     CSV_STREAM,
     JSON_STREAM,
@@ -66,10 +65,8 @@ def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_streams(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries of both streams as one stream, duplicates kept."""
-    parts = [read_table(spark, folder, table).select(F.lit(stream).alias("stream_name"),
-                                                      "shard_id", "sequence_number", "data")
-             for stream, table in ((JSON_STREAM, "log_records"), (CSV_STREAM, "csv_records"))]
-    return parts[0].unionByName(parts[1])
+    return streams.union_streams({JSON_STREAM: read_table(spark, folder, "log_records"),
+                                  CSV_STREAM: read_table(spark, folder, "csv_records")})
 
 
 def delivery_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -240,3 +240,16 @@ def test_new_checkpoint_on_owned_output_refused(spark, scratch):
     other = dataclasses.replace(spec, checkpoint_path=os.path.join(scratch, "other-checkpoint"))
     with pytest.raises(SpecError):
         start_landing(spark, other, stream_records(spark, f"{folder}/log_records.parquet"), available_now=True)
+
+
+def test_replayed_uncommitted_batch_lands_once(spark, scratch):
+    """A batch whose commit was never recorded is re-run on restart without duplicating rows."""
+    folder = data_folder("sf0.001")
+    spec = _spec(scratch)
+    drain(spark, spec, stream_records(spark, f"{folder}/log_records.parquet"))
+    commits = sorted(glob.glob(os.path.join(spec.checkpoint_path, "commits", "[0-9]*")))
+    assert commits
+    os.remove(commits[-1])
+    drain(spark, spec, stream_records(spark, f"{folder}/log_records.parquet"))
+    expected = _with_date(_parsed(folder, "log_records", rules.QUERY_LOG_FIELDS))
+    assert _landed(read_output(spark, spec)) == expected
