@@ -250,6 +250,9 @@ def test_replayed_uncommitted_batch_lands_once(spark, scratch):
     commits = sorted(glob.glob(os.path.join(spec.checkpoint_path, "commits", "[0-9]*")))
     assert commits
     os.remove(commits[-1])
+    sidecar = os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc")
+    if os.path.exists(sidecar):
+        os.remove(sidecar)
     drain(spark, spec, stream_records(spark, f"{folder}/log_records.parquet"))
     expected = _with_date(_parsed(folder, "log_records", rules.QUERY_LOG_FIELDS))
     assert _landed(read_output(spark, spec)) == expected
