@@ -84,7 +84,7 @@ def empty_buffer_skip(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.buffers_per_day(read_table(spark, folder, "log_records"))
 
 
-# Reference SQL (DuckDB) of the reports above, over the tables registered as views.
+# DuckDB SQL stating the results of the reports above, over the tables registered as views.
 
 STREAM_SCAN_SQL = "SELECT shard_id, sequence_number, data FROM log_records"
 

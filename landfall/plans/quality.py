@@ -26,7 +26,7 @@ def environment_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return landed.value_spellings(read_table(spark, folder, "landed_logs"), "environmentName")
 
 
-# Reference SQL (DuckDB) of the landed-data reports, over the tables registered as views.
+# DuckDB SQL stating the results of the landed-data reports, over the tables registered as views.
 
 LANDED_DUPLICATES_SQL = """
 SELECT year, month, day, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows,

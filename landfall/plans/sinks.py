@@ -46,7 +46,7 @@ def landed_day_read(spark: SparkSession, folder: str) -> DataFrame:
             .where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day)))
 
 
-# Reference SQL (DuckDB): the Parquet and JSON round trips return the table unchanged,
+# DuckDB SQL stating the results: the Parquet and JSON round trips return the table unchanged,
 # and the one-day read returns that day's rows.
 
 LANDED_ROWS_SQL = "SELECT * FROM landed_logs"

@@ -256,3 +256,33 @@ def test_replayed_uncommitted_batch_lands_once(spark, scratch):
     drain(spark, spec, stream_records(spark, f"{folder}/log_records.parquet"))
     expected = _with_date(_parsed(folder, "log_records", rules.QUERY_LOG_FIELDS))
     assert _landed(read_output(spark, spec)) == expected
+
+
+def test_shared_output_appends_each_non_empty_batch(spark, scratch):
+    """The shared-output mode appends with the batch writer; other writers' files stay visible."""
+    from landfall.streaming.job import start_landing_shared
+
+    folder = data_folder("sf0.001")
+    records = spark.read.parquet(f"{folder}/log_records.parquet")
+    spec = _spec(scratch)
+    land_batch(spark, dataclasses.replace(spec, clock=dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)), records)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    query = start_landing_shared(spark, spec, stream_records(spark, inbox, schema=records.schema), available_now=True)
+    query.awaitTermination()
+    assert not os.path.exists(os.path.join(spec.output_path, "year=2026", "month=03", "day=31"))
+    _write_part(spark, records, inbox, 1)
+    query = start_landing_shared(spark, spec, stream_records(spark, inbox, schema=records.schema), available_now=True)
+    query.awaitTermination()
+    days = collections.Counter((r.year, r.month, r.day) for r in read_output(spark, spec).collect())
+    n = sum(_parsed(folder, "log_records", rules.QUERY_LOG_FIELDS).values())
+    assert days == {("2026", "03", "01"): n, ("2026", "03", "31"): n}
+
+
+def test_schema_from_a_sample_file(spark, scratch):
+    path = os.path.join(scratch, "samples.json")
+    with open(path, "w") as f:
+        f.write('{"a": "x", "n": 1}\n{"a": "y", "h": ["p"]}\n')
+    spec = _spec(scratch, sample=None, sample_path=path)
+    job = prepare(spark, spec)
+    assert job.schema.simpleString() == "struct<a:string,h:array<string>,n:bigint>"

@@ -109,6 +109,7 @@ def test_every_rule_fires(spark):
         "partition_collision": dict(sample='{"DAY": ""}'),
     }
     rows = [dict(good, spec_id=i, **change) for i, change in enumerate(cases.values())]
+    # Made-up account id and role name for the test.
     rows.append(dict(good, spec_id=99, role_arn="arn:aws:iam::123456789012:role/lander-read", interval_minutes=" 15"))
     cols = ["spec_id", "application_name", "stream_name", "region", "role_arn", "record_sample", "input_format",
             "output_format", "interval_minutes", "output_path"]
