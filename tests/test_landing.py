@@ -286,3 +286,18 @@ def test_schema_from_a_sample_file(spark, scratch):
     spec = _spec(scratch, sample=None, sample_path=path)
     job = prepare(spark, spec)
     assert job.schema.simpleString() == "struct<a:string,h:array<string>,n:bigint>"
+
+
+def test_landing_plan_has_no_shuffle_or_python(spark, scratch):
+    from landfall.streaming.job import landing_rows
+
+    folder = data_folder("sf0.001")
+    job = prepare(spark, _spec(scratch))
+    rows = landing_rows(spark.read.parquet(f"{folder}/log_records.parquet"), job)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Python" not in plan
+    assert "ReadSchema: struct<data:binary>" in plan
+    spread = landing_rows(spark.read.parquet(f"{folder}/log_records.parquet"),
+                          prepare(spark, _spec(scratch, num_partitions=4)))
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "RoundRobinPartitioning(4)" in plan
