@@ -8,49 +8,63 @@ from landfall.operators import deliveries, streams
 from landfall.plans.tables import (
     CSV_STREAM,
     JSON_STREAM,
+    STREAM_TABLES,
     read_table,
     records_by_stream,
     run_paths,
-    stream_table,
+    table_path,
 )
+from landfall.sources.kinesis import SCHEMA as SHARD_STREAM_SCHEMA
+from landfall.sources.kinesis import register
 from landfall.sources.positions import pending_per_lease
-from landfall.sources.records import RECORD_SCHEMA
 
 
-def _archive_stream(spark: SparkSession, folder: str, label: str) -> tuple[DataFrame, str]:
-    """Drain the JSON record stream as raw deliveries into a new folder; return them read back.
+def shard_stream(spark: SparkSession, folder: str, stream_name: str = JSON_STREAM) -> DataFrame:
+    """A stream's delivery table replayed through the shard-parallel stream reader.
 
-    A second run on the same checkpoint must find nothing new: the stream was
-    drained and its position saved.
+    Shards come from the shard map; every shard with records becomes one read
+    task per micro-batch, exactly as with the live service.
+    """
+    register(spark)
+    return (spark.readStream.format("kinesis")
+            .option("stream", stream_name)
+            .option("client", "archive")
+            .option("archive_path", table_path(folder, STREAM_TABLES[stream_name]))
+            .option("shards_path", table_path(folder, "shards"))
+            .load())
+
+
+def _drain_stream(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """Read the JSON stream from its oldest record until caught up; return what was read.
+
+    A second run on the same checkpoint must find nothing new: the backlog was
+    drained and the shard positions saved.
     """
     out, checkpoint = run_paths(spark, label)
-    source = stream_table(spark, folder, "log_records")
     for attempt in range(2):
-        query = (source.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-                       .trigger(availableNow=True).start(out))
+        query = (shard_stream(spark, folder).writeStream.format("parquet")
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))
         query.awaitTermination()
         if attempt == 1:
-            read_again = sum(p.get("numInputRows", 0) for p in query.recentProgress)
+            read_again = sum(p["numInputRows"] for p in query.recentProgress)
             if read_again:
                 raise RuntimeError(f"restart re-read {read_again} deliveries of a drained stream")
-    return spark.read.schema(RECORD_SCHEMA).parquet(out), out
+    return spark.read.schema(SHARD_STREAM_SCHEMA).parquet(out)
 
 
 def stream_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivery of the JSON stream, read as a stream from its oldest record."""
-    landed, _ = _archive_stream(spark, folder, "stream-scan")
-    return landed.select("shard_id", "sequence_number", "data")
+    return _drain_stream(spark, folder, "stream-scan").select("shard_id", "sequence_number", "data")
 
 
 def backlog_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the backlog from the oldest record, then report each shard's span."""
-    landed, _ = _archive_stream(spark, folder, "backlog-replay")
-    return deliveries.backlog_bounds(landed)
+    return deliveries.backlog_bounds(_drain_stream(spark, folder, "backlog-replay"))
 
 
 def shard_parallel_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliveries per shard of the JSON stream."""
-    return deliveries.deliveries_per_shard(read_table(spark, folder, "log_records"))
+    """Deliveries per shard of the JSON stream, read one task per shard."""
+    return deliveries.deliveries_per_shard(_drain_stream(spark, folder, "shard-read"))
 
 
 def shard_discovery(spark: SparkSession, folder: str) -> DataFrame:

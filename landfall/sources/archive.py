@@ -1,0 +1,65 @@
+"""Replaying an archive of a stream's deliveries through the shard-parallel stream reader.
+
+A delivery archive (Parquet with ``sequence_number, shard_id, partition_key,
+arrival_ts, data``) is served the way the live service serves a stream: the
+shard map lists the stream's shards, and each shard's records are read by one
+task, filtered by shard and arrival time, and handed to Spark as Arrow batches.
+Use it with ``format("kinesis")`` and ``client_factory`` set to
+``landfall.sources.archive:ArchiveShardClient``, plus the options
+``archive_path`` (a file or folder of deliveries) and ``shards_path`` (the
+shard map: ``stream_name, shard_id, parent_shard_id, ending_sequence_number``).
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import importlib
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.dataset as ds
+from pyspark import cloudpickle
+
+_COLUMNS = ["sequence_number", "partition_key", "arrival_ts", "data"]
+
+
+class ArchiveShardClient:
+    """Shard listing from a shard map and per-shard reads from a delivery archive."""
+
+    def __init__(self, options: dict):
+        self.stream = options["stream"]
+        self.archive_path = options["archive_path"]
+        self.shards_path = options["shards_path"]
+
+    def list_shards(self) -> list[dict]:
+        table = ds.dataset(self.shards_path).to_table(
+            columns=["shard_id", "parent_shard_id", "ending_sequence_number"],
+            filter=pc.field("stream_name") == self.stream)
+        return table.to_pylist()
+
+    def read_batches(self, shard_id: str, after_sequence: str | None, after_ms: int | None, until_ms: int):
+        """Arrow batches of the shard's records in the requested range."""
+        def instant(ms):
+            return pa.scalar(dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc), pa.timestamp("us", "UTC"))
+
+        filt = (pc.field("shard_id") == shard_id) & (pc.field("arrival_ts") <= instant(until_ms))
+        if after_ms is not None:
+            filt = filt & (pc.field("arrival_ts") > instant(after_ms))
+        for batch in ds.dataset(self.archive_path).to_batches(columns=_COLUMNS, filter=filt):
+            if after_sequence is not None and batch.num_rows:
+                seq = batch.column("sequence_number")
+                lengths = pc.utf8_length(seq)
+                later = pc.or_(pc.greater(lengths, len(after_sequence)),
+                               pc.and_(pc.equal(lengths, len(after_sequence)), pc.greater(seq, after_sequence)))
+                batch = batch.filter(later)
+            if batch.num_rows:
+                yield batch
+
+    def read(self, shard_id, after_sequence, after_ms, until_ms):
+        for batch in self.read_batches(shard_id, after_sequence, after_ms, until_ms):
+            for r in batch.to_pylist():
+                yield r["sequence_number"], r["partition_key"], r["arrival_ts"], r["data"]
+
+
+# Ship this module's code with the source instead of importing it on executors.
+cloudpickle.register_pickle_by_value(importlib.import_module(__name__))

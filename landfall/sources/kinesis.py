@@ -21,10 +21,13 @@ saved positions instead, where a checkpoint is a sequence number, or
 
 Rows: ``stream_name, shard_id, sequence_number, partition_key, arrival_ts, data``.
 
-The AWS client is built on executors by the ``client_factory`` option (an
-import path ``module:callable`` taking the options dict); the default uses
-boto3, imported only when a client is first needed.  Untested against the real
-service here: the tests drive the reader with an in-memory client.
+The client is built on executors: ``client=kinesis`` (the default) uses boto3,
+imported only when a client is first needed; ``client=archive`` replays a
+Parquet archive of deliveries (see ``landfall.sources.archive``); any other
+client is named by ``client_factory``, an import path ``module:callable``
+taking the options dict.  The boto3 client is untested against the real
+service here; the tests drive the reader with an in-memory client and with
+the archive client.
 """
 
 from __future__ import annotations
@@ -40,13 +43,14 @@ from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
+from landfall.sources.archive import ArchiveShardClient
+
 SCHEMA = ("stream_name string, shard_id string, sequence_number string, partition_key string, "
           "arrival_ts timestamp, data binary")
 
 TRIM_HORIZON = "TRIM_HORIZON"
 LATEST = "LATEST"
 SHARD_END = "SHARD_END"
-DEFAULT_CLIENT = "landfall.sources.kinesis:Boto3ShardClient"
 
 
 def _load_factory(path: str):
@@ -163,20 +167,36 @@ class ShardStreamReader(DataSourceStreamReader):
             parts.append(ShardRange(sid, begin.get("after_sequence"), begin.get("after_ms"), stop["after_ms"]))
         return parts
 
-    def read(self, partition: ShardRange) -> Iterator[tuple]:
+    def read(self, partition: ShardRange) -> Iterator:
         stream = self.options.get("stream")
         client = self.client_factory(self.options)
-        for seq, key, arrived, data in client.read(partition.shard_id, partition.after_sequence,
-                                                   partition.after_ms, partition.until_ms):
+        args = (partition.shard_id, partition.after_sequence, partition.after_ms, partition.until_ms)
+        if hasattr(client, "read_batches"):
+            import pyarrow as pa
+
+            for batch in client.read_batches(*args):
+                n = batch.num_rows
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([stream] * n, pa.string()), pa.array([partition.shard_id] * n, pa.string()),
+                     batch.column("sequence_number"), batch.column("partition_key"),
+                     batch.column("arrival_ts"), batch.column("data")],
+                    names=["stream_name", "shard_id", "sequence_number", "partition_key", "arrival_ts", "data"])
+            return
+        for seq, key, arrived, data in client.read(*args):
             yield stream, partition.shard_id, seq, key, arrived, bytes(data)
 
     def commit(self, end: dict) -> None:
         """Positions live in the query checkpoint; nothing to release."""
 
 
+# Built-in clients: the live service, and an archive of deliveries replayed shard by shard.
+CLIENTS = {"kinesis": Boto3ShardClient, "archive": ArchiveShardClient}
+
+
 class KinesisDataSource(DataSource):
     """``format("kinesis")``: options ``stream``, ``region``, ``role_arn``, ``starting_positions``,
-    ``lag_seconds``, ``endpoint`` and ``client_factory``."""
+    ``lag_seconds``, ``endpoint``, and ``client`` (``kinesis`` or ``archive``) or
+    ``client_factory`` (an import path) to choose the client."""
 
     @classmethod
     def name(cls) -> str:
@@ -188,7 +208,10 @@ class KinesisDataSource(DataSource):
     def streamReader(self, schema: StructType) -> ShardStreamReader:
         if not self.options.get("stream"):
             raise ValueError("the kinesis source needs a stream option")
-        factory = _load_factory(self.options.get("client_factory", DEFAULT_CLIENT))
+        if self.options.get("client_factory"):
+            factory = _load_factory(self.options["client_factory"])
+        else:
+            factory = CLIENTS[self.options.get("client", "kinesis")]
         return ShardStreamReader(dict(self.options), factory)
 
 

@@ -94,3 +94,32 @@ def test_landing_job_over_the_stream(spark, scratch):
 def test_stream_option_required(spark):
     with pytest.raises(ValueError):
         KinesisDataSource({}).streamReader(None)
+
+
+def test_archive_client_resumes_after_saved_positions(spark):
+    """The archive client serves a delivery table shard by shard, after saved positions."""
+    import pyarrow.parquet as pq
+
+    from landfall.sources.archive import ArchiveShardClient
+    from tests.support import data_folder
+
+    folder = data_folder("odd")
+    leases = {r["lease_key"]: r["checkpoint"] for r in pq.read_table(f"{folder}/lease_checkpoints.parquet").to_pylist()
+              if r["application_name"] == "qlogs-to-parquet" and r["stream_name"] == "catalog-query-logs"}
+    options = {"stream": "catalog-query-logs", "archive_path": f"{folder}/log_records.parquet",
+               "shards_path": f"{folder}/shards.parquet", "lag_seconds": "0",
+               "starting_positions": json.dumps(leases)}
+    reader = ShardStreamReader(options, ArchiveShardClient)
+    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len({p.shard_id for p in parts}) == len(parts)
+    got = collections.Counter()
+    for p in parts:
+        for batch in reader.read(p):
+            for r in batch.to_pylist():
+                got[(r["shard_id"], r["sequence_number"])] += 1
+    expected = collections.Counter()
+    for r in pq.read_table(f"{folder}/log_records.parquet").to_pylist():
+        cp, seq = leases.get(r["shard_id"], "TRIM_HORIZON"), r["sequence_number"]
+        if cp == "TRIM_HORIZON" or (cp not in ("LATEST", "SHARD_END") and (len(seq), seq) > (len(cp), cp)):
+            expected[(r["shard_id"], seq)] += 1
+    assert got == expected
