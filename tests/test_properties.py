@@ -71,3 +71,37 @@ def test_generated_payloads(spark, texts):
         ours_per = collections.Counter(seq for seq, *_ in ours.elements())
         odd = [t for i, t in enumerate(texts) if t in per_text and per_text[t] != ours_per[str(i)]]
         assert got == as_reader, odd
+
+
+CSV_SCHEMA = T.StructType([T.StructField("a", T.StringType()), T.StructField("n", T.LongType()),
+                           T.StructField("b", T.StringType())])
+CSV_FIELDS = [("a", "string"), ("n", "bigint"), ("b", "string")]
+csv_text = st.text(alphabet=st.sampled_from(list('ab ,"\n\té字x1')), max_size=6)
+
+
+def _quoted(value: str) -> str:
+    if any(c in value for c in ',"\n\r') or value == "":
+        return '"' + value.replace('"', '\\"') + '"'
+    return value
+
+
+@st.composite
+def csv_payloads(draw):
+    fields = draw(st.lists(st.one_of(csv_text, st.integers(-2 ** 64, 2 ** 64).map(str), st.just("oops"),
+                                     st.just("")), min_size=0, max_size=5))
+    line = ",".join(_quoted(f) if draw(st.booleans()) or any(c in f for c in ',"\n\r') else f for f in fields)
+    return line + draw(st.sampled_from(["", "\n", "\r\n", "\n\n"]))
+
+
+@settings(max_examples=5, deadline=None, phases=[Phase.generate],
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(csv_payloads(), min_size=20, max_size=60))
+def test_generated_csv_payloads(spark, texts):
+    data = [("s", str(i), t.encode("utf-8")) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(data, "shard_id string, sequence_number string, data binary")
+    ours = collections.Counter((r.sequence_number, r.a, r.n, r.b) for r in parse.parse_csv(df, CSV_SCHEMA).collect())
+    expected = collections.Counter()
+    for i, t in enumerate(texts):
+        for row in rules.csv_rows(t.encode("utf-8"), CSV_FIELDS):
+            expected[(str(i),) + row] += 1
+    assert ours == expected
