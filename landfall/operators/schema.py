@@ -36,6 +36,10 @@ QUERY_LOG_SCHEMA = T.StructType([
 
 PRESET_SCHEMAS = {"query_log": QUERY_LOG_SCHEMA}
 
+# Schemas already inferred from inline samples in this process (inference is a
+# pure function of the sample text).
+_INLINE_SCHEMAS: dict[str, T.StructType] = {}
+
 class SampleError(ValueError):
     """The record sample is not one JSON object giving at least one field."""
 
@@ -74,6 +78,8 @@ def infer_schema(spark: SparkSession, sample: str | None = None,
         if "_corrupt_record" in schema.fieldNames() or not schema.fields:
             raise SampleError(f"sample file {sample_path} holds no valid JSON object")
         return schema
+    if sample in _INLINE_SCHEMAS:
+        return _INLINE_SCHEMAS[sample]
     fields = sample_fields(sample)
     if not fields:
         raise SampleError("record sample must be one JSON object with at least one field")
@@ -81,6 +87,7 @@ def infer_schema(spark: SparkSession, sample: str | None = None,
     schema = T._parse_datatype_string(ddl)
     if not isinstance(schema, T.StructType) or not schema.fields:
         raise SampleError("record sample gave no fields")
+    _INLINE_SCHEMAS[sample] = schema
     return schema
 
 
