@@ -5,8 +5,9 @@
 
 The spec file holds the fields of ``LandingSpec`` plus a ``source`` object:
 ``{"format": "kinesis", "options": {...}}`` for a live stream (or its archive,
-with ``"client": "archive"``), or ``{"format": "archive", "path": ...}`` for a
-folder of delivery files.  The spec is checked before the query starts; the
+with ``"client": "archive"``), or ``{"format": "archive", "path": ...,
+"max_files_per_trigger": N}`` for a folder of delivery files (a backlog is then
+landed in batches of at most N files).  The spec is checked before the query starts; the
 process exits non-zero naming the first broken rule.
 """
 
@@ -30,7 +31,8 @@ def build_source(spark: SparkSession, source: dict) -> DataFrame:
         register(spark)
         return spark.readStream.format("kinesis").options(**source.get("options", {})).load()
     if fmt == "archive":
-        return stream_records(spark, source["path"])
+        limit = source.get("max_files_per_trigger")
+        return stream_records(spark, source["path"], max_files_per_trigger=int(limit) if limit else None)
     raise SpecError("bad_source", f"unknown source format {fmt!r}")
 
 

@@ -301,3 +301,17 @@ def test_landing_plan_has_no_shuffle_or_python(spark, scratch):
                           prepare(spark, _spec(scratch, num_partitions=4)))
     plan = spread._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "RoundRobinPartitioning(4)" in plan
+
+
+def test_backlog_lands_in_bounded_batches(spark, scratch):
+    folder = data_folder("sf0.001")
+    records = spark.read.parquet(f"{folder}/log_records.parquet")
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    parts = records.randomSplit([1.0] * 4, seed=3)
+    for i, part in enumerate(parts):
+        _write_part(spark, part, inbox, i)
+    spec = _spec(scratch)
+    query = drain(spark, spec, stream_records(spark, inbox, schema=records.schema, max_files_per_trigger=1))
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 4
+    assert _landed(read_output(spark, spec)) == _with_date(_parsed(folder, "log_records", rules.QUERY_LOG_FIELDS))

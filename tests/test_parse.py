@@ -204,3 +204,9 @@ def test_no_python_in_parse_plans(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
     assert plan.count("from_json") == 2, "each payload must be parsed once per branch"
+
+
+def test_decode_other_charsets(spark):
+    df = spark.createDataFrame([(b"caf\xe9",)], "data binary")
+    assert df.select(decode_payload("data", charset="ISO-8859-1").alias("t")).first().t == "café"
+    assert df.select(decode_payload("data").alias("t")).first().t == "caf�"
