@@ -9,9 +9,10 @@ a batch's files only become visible once the batch is committed in the sink's
 log, and a restarted query re-runs an uncommitted batch with the same input.
 An empty trigger writes no data file.
 
-There is no shuffle in the plan: decoding, parsing, stamping and writing run in
-one stage per input split.  ``num_partitions`` adds a round-robin shuffle to
-bound the number of files per folder.
+Landing by processing date has no shuffle: decoding, parsing, stamping and
+writing run in one stage per input split.  Landing by event time adds one
+exchange that groups rows by output folder.  ``num_partitions`` replaces it
+with a round-robin shuffle of the raw payloads that bounds the files per folder.
 """
 
 from __future__ import annotations
