@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions._cols import as_col
-from landfall.operators.sample_inference import FIELD_LIST_TYPE, fields_udf, sample_fields
+from landfall.operators.sample_inference import fields_udf, sample_fields
 
 # The typed query-log record of the catalog API, in its declared field order.
 # ``host`` is text here: an array value lands as its compact JSON text.
