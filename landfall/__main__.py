@@ -19,21 +19,22 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.sources.kinesis import register
-from landfall.sources.records import stream_records
+from landfall.sources.records import record_stream
 from landfall.streaming.job import prepare, start_landing
 from landfall.streaming.spec import LandingSpec, SpecError
 
 
 def build_source(spark: SparkSession, source: dict) -> DataFrame:
     fmt = source.get("format", "kinesis")
-    if fmt == "kinesis":
-        register(spark)
-        return spark.readStream.format("kinesis").options(**source.get("options", {})).load()
+    options = dict(source.get("options", {}))
     if fmt == "archive":
-        limit = source.get("max_files_per_trigger")
-        return stream_records(spark, source["path"], max_files_per_trigger=int(limit) if limit else None)
-    raise SpecError("bad_source", f"unknown source format {fmt!r}")
+        options.setdefault("path", source.get("path"))
+        if source.get("max_files_per_trigger"):
+            options.setdefault("max_files_per_trigger", source["max_files_per_trigger"])
+    try:
+        return record_stream(spark, fmt, **options)
+    except ValueError as e:
+        raise SpecError("bad_source", str(e)) from e
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -15,7 +15,7 @@ from landfall.plans.tables import (
     table_path,
 )
 from landfall.sources.kinesis import SCHEMA as SHARD_STREAM_SCHEMA
-from landfall.sources.kinesis import register
+from landfall.sources.records import record_stream
 from landfall.sources.positions import pending_per_lease
 
 
@@ -25,13 +25,9 @@ def shard_stream(spark: SparkSession, folder: str, stream_name: str = JSON_STREA
     Shards come from the shard map; every shard with records becomes one read
     task per micro-batch, exactly as with the live service.
     """
-    register(spark)
-    return (spark.readStream.format("kinesis")
-            .option("stream", stream_name)
-            .option("client", "archive")
-            .option("archive_path", table_path(folder, STREAM_TABLES[stream_name]))
-            .option("shards_path", table_path(folder, "shards"))
-            .load())
+    return record_stream(spark, "kinesis", stream=stream_name, client="archive",
+                         archive_path=table_path(folder, STREAM_TABLES[stream_name]),
+                         shards_path=table_path(folder, "shards"))
 
 
 def _drain_stream(spark: SparkSession, folder: str, label: str) -> DataFrame:

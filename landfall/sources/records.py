@@ -52,3 +52,22 @@ def stream_records(spark: SparkSession, path: str, schema: T.StructType | None =
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def record_stream(spark: SparkSession, source: str = "kinesis", **options) -> DataFrame:
+    """Open a stream of delivery records.
+
+    ``source="kinesis"`` reads a live stream (options of the ``kinesis`` format:
+    ``stream``, ``region``, ``role_arn``, ``starting_positions``, ``client`` ...);
+    ``source="archive"`` streams delivery files under ``path``, with an optional
+    ``max_files_per_trigger`` bounding each micro-batch.
+    """
+    if source == "kinesis":
+        from landfall.sources.kinesis import register
+
+        register(spark)
+        return spark.readStream.format("kinesis").options(**{k: str(v) for k, v in options.items()}).load()
+    if source == "archive":
+        limit = options.get("max_files_per_trigger")
+        return stream_records(spark, options["path"], max_files_per_trigger=int(limit) if limit else None)
+    raise ValueError(f"unknown record source {source!r}; use kinesis or archive")
