@@ -75,7 +75,11 @@ class ShardRange(InputPartition):
 class Boto3ShardClient:
     """Kinesis access through boto3, with an optional assumed role."""
 
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, service=None):
+        self.stream = options["stream"]
+        if service is not None:
+            self.client = service
+            return
         try:
             import boto3
         except ImportError as e:
@@ -88,7 +92,6 @@ class Boto3ShardClient:
                                             aws_secret_access_key=creds["SecretAccessKey"],
                                             aws_session_token=creds["SessionToken"],
                                             region_name=options.get("region"))
-        self.stream = options["stream"]
         self.client = session.client("kinesis", endpoint_url=options.get("endpoint") or None)
 
     def list_shards(self) -> list[dict]:

@@ -123,3 +123,60 @@ def test_archive_client_resumes_after_saved_positions(spark):
         if cp == "TRIM_HORIZON" or (cp not in ("LATEST", "SHARD_END") and (len(seq), seq) > (len(cp), cp)):
             expected[(r["shard_id"], seq)] += 1
     assert got == expected
+
+
+class FakeKinesis:
+    """A made-up stand-in for the service API: two pages of shards, records in pages of two."""
+
+    def __init__(self, records):
+        self.records = records
+        self.iterator_requests = []
+
+    def list_shards(self, **kw):
+        if "NextToken" not in kw:
+            return {"Shards": [{"ShardId": "a", "SequenceNumberRange": {"StartingSequenceNumber": "1"}}],
+                    "NextToken": "page-2"}
+        return {"Shards": [{"ShardId": "b", "ParentShardId": "a",
+                            "SequenceNumberRange": {"StartingSequenceNumber": "5", "EndingSequenceNumber": "9"}}]}
+
+    def get_shard_iterator(self, StreamName, ShardId, ShardIteratorType, **kw):
+        self.iterator_requests.append((ShardId, ShardIteratorType, kw))
+        if ShardIteratorType == "AFTER_SEQUENCE_NUMBER":
+            start = next(i for i, r in enumerate(self.records) if r["SequenceNumber"] == kw["StartingSequenceNumber"]) + 1
+        else:
+            start = 0
+        return {"ShardIterator": str(start)}
+
+    def get_records(self, ShardIterator, Limit):
+        i = int(ShardIterator)
+        page = self.records[i:i + 2]
+        nxt = i + len(page)
+        return {"Records": page, "NextShardIterator": str(nxt),
+                "MillisBehindLatest": 0 if nxt >= len(self.records) else 1000}
+
+
+def _service_records(now_ms):
+    import datetime as dt
+
+    return [{"SequenceNumber": str(10 + i), "PartitionKey": "k",
+             "ApproximateArrivalTimestamp": dt.datetime.fromtimestamp((now_ms - 5000 + i * 1000) / 1000,
+                                                                      dt.timezone.utc),
+             "Data": b"{}"} for i in range(5)]
+
+
+def test_service_client_pages_and_ranges():
+    from landfall.sources.kinesis import Boto3ShardClient
+
+    now = int(time.time() * 1000)
+    fake = FakeKinesis(_service_records(now))
+    client = Boto3ShardClient({"stream": "s"}, service=fake)
+    assert client.list_shards() == [
+        {"shard_id": "a", "parent_shard_id": None, "ending_sequence_number": None},
+        {"shard_id": "b", "parent_shard_id": "a", "ending_sequence_number": "9"}]
+    everything = [r[0] for r in client.read("a", None, None, now)]
+    assert everything == ["10", "11", "12", "13", "14"]
+    assert [r[0] for r in client.read("a", None, None, now - 2500)] == ["10", "11", "12"]
+    assert [r[0] for r in client.read("a", "11", None, now)] == ["12", "13", "14"]
+    list(client.read("a", None, now - 3000, now))
+    kinds = [k for _, k, _ in fake.iterator_requests]
+    assert kinds == ["TRIM_HORIZON", "TRIM_HORIZON", "AFTER_SEQUENCE_NUMBER", "AT_TIMESTAMP"]
