@@ -83,8 +83,12 @@ class LandingSpec:
     time_zone: str = "UTC"
 
 
+# White space trimmed before every check: the ASCII set, as in the table-wide rules.
+WHITESPACE = " \t\n\r\f\v"
+
+
 def _clean(value) -> str:
-    return "" if value is None else str(value).strip()
+    return "" if value is None else str(value).strip(WHITESPACE)
 
 
 def interval_minutes(value) -> int:

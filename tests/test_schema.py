@@ -119,3 +119,22 @@ def test_every_rule_fires(spark):
     got = {r.spec_id: r.reason for r in spec_reasons(df).collect()}
     assert [got[i] for i in range(len(cases))] == list(cases)
     assert got[99] is None
+
+
+def test_trimming_is_the_same_in_both_rule_sets(spark):
+    """A no-break space is not trimmed by either rule set; ASCII white space is."""
+    from landfall.operators.specs import spec_reasons
+
+    cols = ["spec_id", "application_name", "stream_name", "region", "role_arn", "record_sample", "input_format",
+            "output_format", "interval_minutes", "output_path"]
+    rows = [(1, "app", "s", "\u00a0us-east-1", "", '{"a": ""}', "JSON", "PARQUET", "5", "/o"),
+            (2, "app", "s", "\tus-east-1 ", "", '{"a": ""}', " json\n", "PARQUET", " 5", "/o"),
+            (3, "app", "s", "us-east-1", "", '{"a": ""}', "JSON", "PARQUET", " 5\t", "/o")]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} {'bigint' if c == 'spec_id' else 'string'}" for c in cols))
+    got = {r.spec_id: r.reason for r in spec_reasons(df).collect()}
+    for row in rows:
+        spec = LandingSpec(application_name=row[1], stream_name=row[2], region=row[3], role_arn=row[4],
+                           sample=row[5], input_format=row[6], output_format=row[7], interval_minutes=row[8],
+                           output_path=row[9])
+        assert got[row[0]] == spec_reason(spec, require_stream=True)
+    assert got == {1: "bad_region", 2: "bad_interval", 3: None}
