@@ -105,3 +105,38 @@ def test_generated_csv_payloads(spark, texts):
         for row in rules.csv_rows(t.encode("utf-8"), CSV_FIELDS):
             expected[(str(i),) + row] += 1
     assert ours == expected
+
+
+SPEC_COLS = ["spec_id", "application_name", "stream_name", "region", "role_arn", "record_sample",
+             "input_format", "output_format", "interval_minutes", "output_path"]
+pad = st.sampled_from(["", " ", "\t", "\n", "\u00a0"])
+
+
+def _padded(values):
+    return st.one_of(st.none(), st.builds(lambda a, v, b: a + v + b, pad, st.sampled_from(values), pad))
+
+
+spec_rows = st.tuples(
+    _padded(["app", ""]), _padded(["catalog-query-logs", ""]),
+    _padded(["us-east-1", "US-EAST-1", "us-gov-west-1", "mars-north-1", "eu-west-10", ""]),
+    _padded(["", "arn:aws:iam::123456789012:role/lander-read", "arn:aws:iam::12345:role/x", "not-an-arn"]),
+    _padded(['{"a": ""}', '{"h": ["x"]}', '{"Day": ""}', '{"e": {}}', "{'a' : ''}", '[{"a": 1}]', '{"a": 1']),
+    _padded(["JSON", "csv", "Parquet", "XML", ""]), _padded(["PARQUET", "json", "Csv", "ORC", ""]),
+    _padded(["5", "0", "-3", "5m", "2.5", "007", ""]), _padded(["/out", ""]))
+
+
+@settings(max_examples=4, deadline=None, phases=[Phase.generate],
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(spec_rows, min_size=30, max_size=60))
+def test_table_rules_equal_job_rules(spark, rows):
+    from landfall.operators.specs import spec_reasons
+    from landfall.streaming.spec import LandingSpec, spec_reason
+
+    data = [(i,) + r for i, r in enumerate(rows)]
+    df = spark.createDataFrame(data, ", ".join(f"{c} {'bigint' if c == 'spec_id' else 'string'}" for c in SPEC_COLS))
+    got = {r.spec_id: r.reason for r in spec_reasons(df).collect()}
+    for i, r in enumerate(rows):
+        spec = LandingSpec(application_name=r[0], stream_name=r[1], region=r[2] if r[2] is not None else "",
+                           role_arn=r[3], sample=r[4], input_format=r[5], output_format=r[6],
+                           interval_minutes=r[7], output_path=r[8])
+        assert got[i] == spec_reason(spec, require_stream=True), r
