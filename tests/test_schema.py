@@ -128,7 +128,7 @@ def test_trimming_is_the_same_in_both_rule_sets(spark):
     cols = ["spec_id", "application_name", "stream_name", "region", "role_arn", "record_sample", "input_format",
             "output_format", "interval_minutes", "output_path"]
     rows = [(1, "app", "s", "\u00a0us-east-1", "", '{"a": ""}', "JSON", "PARQUET", "5", "/o"),
-            (2, "app", "s", "\tus-east-1 ", "", '{"a": ""}', " json\n", "PARQUET", " 5", "/o"),
+            (2, "app", "s", "\tus-east-1 ", "", '{"a": ""}', " json\n", "PARQUET", "\u00a05", "/o"),
             (3, "app", "s", "us-east-1", "", '{"a": ""}', "JSON", "PARQUET", " 5\t", "/o")]
     df = spark.createDataFrame(rows, ", ".join(f"{c} {'bigint' if c == 'spec_id' else 'string'}" for c in cols))
     got = {r.spec_id: r.reason for r in spec_reasons(df).collect()}
