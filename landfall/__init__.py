@@ -9,3 +9,9 @@ bounded batch input.
 """
 
 __version__ = "0.1.0"
+
+from landfall.sources.records import record_stream
+from landfall.streaming.job import drain, land_batch, read_output, start_landing
+from landfall.streaming.spec import LandingSpec, SpecError
+
+__all__ = ["LandingSpec", "SpecError", "drain", "land_batch", "read_output", "record_stream", "start_landing"]
