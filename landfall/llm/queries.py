@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import block_names, curriculum, divergence, packing, toxicity, url_rules, warc
+from landfall.llm import block_names, curriculum, divergence, interpolation, packing, toxicity, url_rules, warc
 from landfall.llm.common import fold
 from landfall.plans.tables import read_table, run_folder
 
@@ -71,3 +71,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
     return packing.packed_sequences(read_table(spark, folder, "documents"), tokenizer_path())
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a model of the corpus; one fold of ten is never learnt from."""
+    own_fold = fold(F.col("doc_id"), 10)
+    return interpolation.language_model_scores(read_table(spark, folder, "documents"), own_fold == 0, own_fold == 1)
