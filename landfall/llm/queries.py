@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import block_names, curriculum, divergence, interpolation, packing, toxicity, url_rules, warc
+from landfall.llm import block_names, curriculum, divergence, interpolation, packing, parity_join, toxicity, url_rules, warc
 from landfall.llm.common import fold
 from landfall.plans.tables import read_table, run_folder
 
@@ -77,3 +77,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a model of the corpus; one fold of ten is never learnt from."""
     own_fold = fold(F.col("doc_id"), 10)
     return interpolation.language_model_scores(read_table(spark, folder, "documents"), own_fold == 0, own_fold == 1)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return parity_join.near_duplicates(read_table(spark, folder, "documents"), k=4, percent=85)
