@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import block_names, curriculum, divergence, interpolation, packing, parity_join, toxicity, url_rules, warc
+from landfall.llm import block_names, curriculum, divergence, interpolation, packing, parity_join, suffix_dedup, toxicity, url_rules, warc
 from landfall.llm.common import fold
 from landfall.plans.tables import read_table, run_folder
 
@@ -82,3 +82,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return parity_join.near_duplicates(read_table(spark, folder, "documents"), k=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur more than once."""
+    return suffix_dedup.repeated_passages(read_table(spark, folder, "documents")).drop("kept")

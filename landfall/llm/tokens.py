@@ -44,6 +44,17 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind]
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which ``range_keys`` takes the key of any range of bytes."""
+    terms = _CODE[data] * _power("up", len(data) + 1)[:len(data)]
+    return np.concatenate([[np.uint64(0)], np.cumsum(terms, dtype=np.uint64)])
+
+
+def range_keys(sums: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+    """Keys of the bytes from each start to its end; equal bytes have equal keys."""
+    return mixed((sums[end] - sums[start]) * _power("down", len(sums))[:len(sums)][start])
+
+
 class Words(NamedTuple):
     """Words of some texts in order: ``doc`` is the text's place in the batch."""
 
@@ -83,8 +94,6 @@ def words(column: pa.Array, separators: np.ndarray = SPACE, chunk_bytes: int = C
         cut = np.unique(heads[(inside[heads] == 1) & (inside[heads + 1] == 1)])
         start = np.sort(np.concatenate([np.flatnonzero(edges == 1), cut]))
         end = np.sort(np.concatenate([np.flatnonzero(edges == -1), cut]))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_CODE[data] * _power("up", len(data) + 1)[:len(data)],
-                                                        dtype=np.uint64)])
-        key = mixed((sums[end] - sums[start]) * _power("down", len(data) + 1)[start])
+        key = range_keys(prefix_sums(data), start, end)
         doc = np.searchsorted(offsets, start, "right") - 1
         yield Words(first, len(offsets) - 1, data, doc, start, end, key)
