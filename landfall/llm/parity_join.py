@@ -118,6 +118,32 @@ def _set_keys(key: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
     return tokens.mixed(total + np.bincount(doc, minlength=n_docs).astype(np.uint64)).view(np.int64)
 
 
+def whole_sketches(key: np.ndarray, doc: np.ndarray, n_docs: int) -> list[bytes]:
+    """One sketch per text, of at least two bits a shingle and a power of two in all.
+
+    Such sketches can be folded: the exclusive or of two halves is the sketch of half the size.
+    """
+    size = np.bincount(doc, minlength=n_docs)
+    words = 1 << np.maximum(np.ceil(np.log2(np.maximum(2 * size, 1))).astype(int) - 6, 0)
+    end = np.cumsum(words)
+    sketch = np.zeros(end[-1] if n_docs else 0, np.uint64)
+    bits = tokens.mixed(key + _WORD[2])
+    word = ((bits >> np.uint64(6)) % words[doc].astype(np.uint64)).astype(np.int64)
+    np.bitwise_xor.at(sketch, (end - words)[doc] + word, np.uint64(1) << (bits & np.uint64(63)))
+    data = sketch.tobytes()
+    return [data[8 * (b - n):8 * b] for b, n in zip(end.tolist(), words.tolist())]
+
+
+def distance(a: bytes, b: bytes) -> int:
+    """In how many bits two whole sketches differ, the larger one folded to the size of the smaller."""
+    a, b = sorted((a, b), key=len)
+    x, y, n = int.from_bytes(a, "little"), int.from_bytes(b, "little"), 8 * len(b)
+    while n > 8 * len(a):
+        n //= 2
+        y = (y >> n) ^ (y & ((1 << n) - 1))
+    return (x ^ y).bit_count()
+
+
 def _sketched(docs: DataFrame, k: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The node of every document, and which nodes share which signatures."""
     largest, n_bytes = docs.agg(F.max(F.octet_length("text")), F.sum(F.octet_length("text"))).first()
@@ -132,7 +158,8 @@ def _sketched(docs: DataFrame, k: int, percent: int) -> tuple[DataFrame, DataFra
                 size = np.bincount(doc, minlength=w.n_docs)
                 yield pa.RecordBatch.from_pydict({
                     "id": batch.column(0)[w.first:w.first + w.n_docs], "n_shingles": size,
-                    "node": pa.array(_set_keys(key, doc, w.n_docs), mask=size == 0)})
+                    "node": pa.array(_set_keys(key, doc, w.n_docs), mask=size == 0),
+                    "sketch": pa.array(whole_sketches(key, doc, w.n_docs), pa.binary())})
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +202,7 @@ def _sketched(docs: DataFrame, k: int, percent: int) -> tuple[DataFrame, DataFra
         keep = n[place] > 1
         return pa.table({"sign": sign[keep].view(np.int64), "node": node[keep]})
 
-    nodes = saved(docs.select("id", "text").mapInArrow(measure, "id long, n_shingles long, node long"), "shingle-sets")
+    nodes = saved(docs.select("id", "text").mapInArrow(measure, "id long, n_shingles long, node long, sketch binary"), "shingle-sets")
     shared = (docs.select("text").mapInArrow(sign, "group int, runs binary, signs binary")
               .groupBy("group").applyInArrow(meet, "sign long, node long"))
     return nodes, saved(shared, "shared-signatures")
@@ -186,6 +213,21 @@ def _exact_set(text: str, k: int) -> frozenset:
     return frozenset(tuple(words[i:i + k]) for i in range(max(len(words) - k + 1, min(len(words), 1))))
 
 
+def close_enough(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes that their sizes and whole sketches do not rule out."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [distance(x, y) * (100 + percent) <= n * (100 - percent)
+                    for n, x, y in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))]
+            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+
+    one, two = (sketches.select(F.col("node").alias(c), F.col("n_shingles").alias(f"n_{c}"),
+                                F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
+    both = pairs.join(one, "a").join(two, "b").filter(
+        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    return both.select("a", "b", F.expr("n_a + n_b"), "sketch_a", "sketch_b").mapInArrow(check, "a long, b long")
+
+
 def verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) whose texts are as similar as asked for, by their shingles themselves."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,12 +258,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     nodes, shared = _sketched(docs, k, percent)
     sets = nodes.filter("node is not null and id is not null")
-    named = saved(sets.groupBy("node").agg(F.min("id").alias("first")), "first-of-sets")
-    # One text stands for each set that has a candidate.
-    wanted = saved(shared.select("node").distinct().join(named, "node"), "candidate-sets")
-    texts = saved(docs.join(wanted, F.col("id") == F.col("first")).select("node", "text")
-                  .dropDuplicates(["node"]), "candidate-texts")
-    links, group = None, F.lit(None).cast("long")
+    firsts = sets.groupBy("node").agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("first"))
+    # One document stands for each set that has a candidate.
+    sketches = saved(shared.select("node").distinct().join(firsts, "node").select("node", "first.*"), "candidate-sketches")
+    links = None
     for attempt in ("min", "max", "all"):
         # Each candidate is held against one other of its signature, which settles whole
         # groups of near copies; only what is still apart is compared pair by pair.
@@ -240,7 +280,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             one = leader.select("sign", F.col("l.node").alias("a"), F.col("l.component").alias("component_a"))
         pairs = (one.join(two, "sign").filter("component_a != component_b")
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        found = saved(verified(pairs, texts, k, percent), "verified-links")
+        if attempt != "all":  # one candidate each is enough here
+            pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+        near = saved(close_enough(pairs, sketches, percent), "close-pairs")
+        wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct().join(sketches, "node")
+        wanted = saved(wanted.select("node", F.col("id").alias("first")), "wanted-texts")
+        texts = saved(docs.join(wanted, F.col("id") == F.col("first")).select("node", "text")
+                      .dropDuplicates(["node"]), "candidate-texts")
+        found = saved(verified(near, texts, k, percent), "verified-links")
         links = found if links is None else links.union(found)
     # An id with several texts ties their sets together.
     tied = saved(sets.groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b"), "tied-sets")
