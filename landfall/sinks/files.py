@@ -30,7 +30,7 @@ def writer_options(output_format: str) -> dict[str, str]:
     if fmt == "PARQUET":
         return {"compression": "snappy"}
     if fmt == "CSV":
-        return {"header": "false", "sep": ",", "quote": '"', "escape": "\\"}
+        return {"header": "false", "sep": ",", "quote": '"', "escape": "\\", "lineSep": "\n"}
     return {}
 
 
@@ -78,5 +78,5 @@ def read_landed(spark: SparkSession, path: str, output_format: str, schema: T.St
         + [T.StructField(c, T.StringType()) for c in partition_cols])
     reader = spark.read.schema(full).format(fmt.lower())
     if fmt == "CSV":
-        reader = reader.options(header="false", sep=",", quote='"', escape="\\", multiLine="true")
+        reader = reader.options(header="false", sep=",", quote='"', escape="\\", multiLine="true", lineSep="\n")
     return reader.load(path)
