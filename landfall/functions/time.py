@@ -13,35 +13,45 @@ from landfall.functions._cols import as_col
 
 UTC = "UTC"
 
-# Spark datetime patterns of the zero-padded partition parts.
-PART_PATTERNS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
+# Each zero-padded partition part with its width.
+PARTS = {"year": (F.year, 4), "month": (F.month, 2), "day": (F.dayofmonth, 2), "hour": (F.hour, 2)}
 
 
 def in_zone(ts: Column | str, tz: str = UTC) -> Column:
-    """Shift an instant so that rendering it in the session zone shows ``tz`` wall time."""
-    return F.from_utc_timestamp(F.to_utc_timestamp(as_col(ts), F.current_timezone()), tz)
+    """The wall-clock time (timestamp_ntz) that an instant has in ``tz``.
+
+    It is counted from the epoch, so gaps and overlaps of the session's zone play no part.
+    """
+    seconds = (F.unix_micros(as_col(ts).cast("timestamp")) / F.lit(1_000_000)).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit(UTC), F.lit(tz), utc)
+
+
+def part(wall: Column, name: str) -> Column:
+    """One zero-padded part of a wall-clock time."""
+    take, width = PARTS[name]
+    return F.lpad(take(wall).cast("string"), width, "0")
 
 
 def date_parts(ts: Column | str, tz: str = UTC, hour: bool = False) -> dict[str, Column]:
     """Zero-padded ``year``, ``month``, ``day`` (and ``hour``) strings of an instant."""
     local = in_zone(ts, tz)
-    names = ["year", "month", "day"] + (["hour"] if hour else [])
-    return {n: F.date_format(local, PART_PATTERNS[n]) for n in names}
+    return {n: part(local, n) for n in PARTS if hour or n != "hour"}
 
 
 def clock_year(ts: Column | str, tz: str = UTC) -> Column:
     """Four-digit year of an instant."""
-    return F.date_format(in_zone(ts, tz), PART_PATTERNS["year"])
+    return part(in_zone(ts, tz), "year")
 
 
 def clock_month(ts: Column | str, tz: str = UTC) -> Column:
     """Two-digit month, 01 to 12, of an instant."""
-    return F.date_format(in_zone(ts, tz), PART_PATTERNS["month"])
+    return part(in_zone(ts, tz), "month")
 
 
 def clock_day(ts: Column | str, tz: str = UTC) -> Column:
     """Two-digit day of the month, 01 to 31, of an instant."""
-    return F.date_format(in_zone(ts, tz), PART_PATTERNS["day"])
+    return part(in_zone(ts, tz), "day")
 
 
 def parse_time(text: Column | str, pattern: str, strict: bool = True) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.time import PART_PATTERNS, UTC, date_parts, parse_time
+from landfall.functions.time import UTC, date_parts, parse_time, part
 
 DATE_PARTS = ("year", "month", "day")
 HOUR_PARTS = ("year", "month", "day", "hour")
@@ -78,7 +78,7 @@ def with_event_time_parts(df: DataFrame, text_col: str, pattern: str = ISO_SECON
     check_partition_names(df.schema, names)
     event = event_time_column(df, text_col, pattern, strict)
     if isinstance(df.schema[text_col].dataType, T.TimestampNTZType):
-        parts = {n: F.date_format(event, PART_PATTERNS[n]) for n in names}
+        parts = {n: part(event, n) for n in names}
     else:
         parts = date_parts(event, tz=tz, hour=hour)
     return df.withColumns({n: parts[n] for n in names})

@@ -3,6 +3,7 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.functions.time import clock_day, clock_month, clock_year, date_parts, parse_time
 from landfall.operators.stamp import (
@@ -112,3 +113,17 @@ def test_processing_date_stamp_report(spark):
     out = clock.processing_date_stamp(spark, data_folder("odd"))
     assert out.columns == ["authorization", "year", "month", "day"]
     assert {tuple(r) for r in out.select("year", "month", "day").distinct().collect()} == {("2026", "03", "31")}
+
+
+def test_parts_do_not_follow_the_session_zone(spark):
+    """02:30 UTC does not exist as local time on this day in Los Angeles."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = spark.range(1).select(F.timestamp_seconds(F.lit(1772937000)).alias("t"),
+                                    F.lit("2026-03-08 02:30:00").cast("timestamp_ntz").alias("wall"))
+        for column in ("t", "wall"):
+            got = with_event_time_parts(row, column, hour=True).first()
+            assert (got.year, got.month, got.day, got.hour) == ("2026", "03", "08", "02")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
