@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +37,11 @@ EM_STEPS = 30
 GROUP_WORDS = 2_000_000
 END = np.uint64(0x5D0C0E4D5D0C0E4D)
 
-_DOC = np.dtype([("row", "<i8"), ("words", "<i4"), ("learn", "i1")])
-_PARTIAL = "row long, doc_id long, n_tokens long, n_known long, base_score double, gain double"
+# Packed rows: the rare words of a text that fall to one group, what that group found for
+# them, and what is known of the text from the start.  Texts are numbered within a chunk.
+_RUN = np.dtype([("text", "<i4"), ("words", "<i4"), ("learn", "i1")])
+_FOUND = np.dtype([("text", "<i4"), ("known", "<i4"), ("score", "<f8")])
+_TEXT = np.dtype([("id", "<i8"), ("has_id", "i1"), ("tokens", "<i8"), ("known", "<i8"), ("score", "<f8"), ("gain", "<f8")])
 
 
 def _sequence(w: tokens.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -198,6 +202,8 @@ def language_model_scores(docs: DataFrame, held_out: Column, deleted: Column, id
                           text_col: str = "text") -> DataFrame:
     """Score every document by a model learned from those that are not ``held_out``.
 
+    ``held_out`` and ``deleted`` are conditions on the id.
+
     Learning documents that are ``deleted`` only count towards estimates once the weights
     are learned.  Returns the id, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     learning), ``train_tokens``, ``base_score`` (log10 probability by single words) and
@@ -215,61 +221,74 @@ def language_model_scores(docs: DataFrame, held_out: Column, deleted: Column, id
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, doc_id = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            row, ids = batch.column(0).to_numpy(), batch.column(1)
             learn = ~np.asarray(batch.column(3).to_pylist(), bool)
             for w in tokens.words(batch.column(2)):
                 keys, doc = _sequence(w)
-                place = model.places(keys)
-                here = slice(w.first, w.first + w.n_docs)
-                yield pa.RecordBatch.from_pydict({
-                    "group": pa.array(row[here] % groups, pa.int32()), "docs": pa.nulls(w.n_docs, pa.binary()),
-                    "keys": pa.nulls(w.n_docs, pa.binary()), "row": row[here], "doc_id": batch.column(1)[w.first:w.first + w.n_docs],
-                    "n_tokens": np.bincount(doc, minlength=w.n_docs),
-                    "n_known": np.bincount(doc, place > 0, w.n_docs).astype(np.int64),
-                    "base_score": np.bincount(doc, common_score[place], w.n_docs),
-                    "gain": np.bincount(doc, _gain(model, place, keys), w.n_docs)})
+                place, here = model.places(keys), slice(w.first, w.first + w.n_docs)
+                texts = np.zeros(w.n_docs, _TEXT)
+                texts["id"] = ids[here].fill_null(0).to_numpy()
+                texts["has_id"] = ids[here].is_valid().to_numpy(zero_copy_only=False)
+                texts["tokens"] = np.bincount(doc, minlength=w.n_docs)
+                texts["known"] = np.bincount(doc, place > 0, w.n_docs)
+                texts["score"] = np.bincount(doc, common_score[place], w.n_docs)
+                texts["gain"] = np.bincount(doc, _gain(model, place, keys), w.n_docs)
                 rare, of = keys[place == 0], doc[place == 0]
                 group = (rare % np.uint64(groups)).astype(np.int64)
                 order = np.argsort(group, kind="stable")
                 rare, of, group = rare[order], of[order], group[order]
                 present, starts = np.unique(group, return_index=True)
-                packed_docs, packed_keys = [], []
+                runs, words = [None], [None]
                 for a, b in zip(starts, np.append(starts[1:], len(group))):
                     own, sizes = np.unique(of[a:b], return_counts=True)
-                    runs = np.empty(len(own), _DOC)
-                    runs["row"], runs["words"], runs["learn"] = row[here][own], sizes, learn[here][own]
-                    packed_docs.append(runs.tobytes())
-                    packed_keys.append(rare[a:b].tobytes())
-                n, none = len(present), pa.nulls(len(present), pa.int64())
+                    run = np.empty(len(own), _RUN)
+                    run["text"], run["words"], run["learn"] = own, sizes, learn[here][own]
+                    runs.append(run.tobytes())
+                    words.append(rare[a:b].tobytes())
+                chunk = int(row[w.first])
                 yield pa.RecordBatch.from_pydict({
-                    "group": pa.array(present, pa.int32()), "docs": pa.array(packed_docs, pa.binary()),
-                    "keys": pa.array(packed_keys, pa.binary()), "row": none, "doc_id": none, "n_tokens": none,
-                    "n_known": none, "base_score": pa.nulls(n, pa.float64()), "gain": pa.nulls(n, pa.float64())})
+                    "group": pa.array([chunk % groups, *present], pa.int32()),
+                    "chunk": pa.array([chunk] * len(runs), pa.int64()),
+                    "texts": pa.array([texts.tobytes()] + [None] * len(present), pa.binary()),
+                    "runs": pa.array(runs, pa.binary()), "words": pa.array(words, pa.binary())})
 
     def look_up(table: pa.Table) -> pa.Table:
-        names = [f.split()[0] for f in _PARTIAL.split(", ")]
-        whole = table.filter(pa.compute.is_valid(table["row"])).select(names)
-        packed = table.filter(pa.compute.is_valid(table["keys"]))
+        whole = table.filter(pa.compute.is_valid(table["texts"])).select(["chunk", "texts"])
+        whole = whole.append_column("found", pa.nulls(len(whole), pa.binary()))
+        packed = table.filter(pa.compute.is_valid(table["words"]))
         if not len(packed):
             return whole
-        runs = np.frombuffer(b"".join(packed["docs"].to_pylist()), _DOC)
-        keys = np.frombuffer(b"".join(packed["keys"].to_pylist()), np.uint64)
+        runs = [np.frombuffer(r, _RUN) for r in packed["runs"].to_pylist()]
+        every = np.concatenate(runs)
+        keys = np.frombuffer(b"".join(packed["words"].to_pylist()), np.uint64)
         _, word = np.unique(keys, return_inverse=True)
-        counts = np.bincount(word, np.repeat(runs["learn"], runs["words"]))
-        row, doc = np.unique(runs["row"], return_inverse=True)
-        doc = np.repeat(doc, runs["words"])
-        n = len(row)
+        counts = np.bincount(word, np.repeat(every["learn"], every["words"]))
+        first = np.cumsum(every["words"]) - every["words"]
+        found = np.empty(len(every), _FOUND)
+        found["text"] = every["text"]
+        found["known"] = np.add.reduceat((counts[word] > 0).astype(np.int64), first)
+        found["score"] = np.add.reduceat(np.log10(model.probability(counts))[word], first)
+        parts = np.split(found, np.cumsum([len(r) for r in runs])[:-1])
         return pa.concat_tables([whole, pa.table({
-            "row": row, "doc_id": pa.nulls(n, pa.int64()), "n_tokens": np.zeros(n, np.int64),
-            "n_known": np.bincount(doc, counts[word] > 0, n).astype(np.int64),
-            "base_score": np.bincount(doc, np.log10(model.probability(counts))[word], n),
-            "gain": np.zeros(n)}).cast(whole.schema)])
-
+            "chunk": packed["chunk"], "texts": pa.nulls(len(packed), pa.binary()),
+            "found": pa.array([p.tobytes() for p in parts], pa.binary())})])
+
+    def unpack(table: pa.Table) -> pa.Table:
+        texts = np.frombuffer(b"".join(t for t in table["texts"].to_pylist() if t is not None), _TEXT)
+        found = np.frombuffer(b"".join(f for f in table["found"].to_pylist() if f is not None), _FOUND)
+        n = len(texts)
+        base = texts["score"] + np.bincount(found["text"], found["score"], n)
+        return pa.table({
+            id_col: pa.array(texts["id"], mask=texts["has_id"] == 0), "n_tokens": texts["tokens"],
+            "n_known": texts["known"] + np.bincount(found["text"], found["known"], n).astype(np.int64),
+            "base_score": base, "score": base + texts["gain"]})
+
+    # Rows of a chunk's texts stay packed on the way to the counts and back.
     scored = (rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "held_out")
-              .mapInArrow(pack, "group int, docs binary, keys binary, " + _PARTIAL)
-              .groupBy("group").applyInArrow(look_up, _PARTIAL)
-              .groupBy("row").agg(F.max("doc_id").alias(id_col), *[F.sum(c).alias(c) for c in
-                                  ("n_tokens", "n_known", "base_score", "gain")]))
+              .mapInArrow(pack, "group int, chunk long, texts binary, runs binary, words binary")
+              .groupBy("group").applyInArrow(look_up, "chunk long, texts binary, found binary")
+              .groupBy("chunk").applyInArrow(unpack, f"`{id_col}` long, n_tokens long, n_known long,"
+                                                     " base_score double, score double"))
     return scored.select(
         id_col, held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-        "base_score", (F.col("base_score") + F.col("gain")).alias("score"))
+        "base_score", "score")
