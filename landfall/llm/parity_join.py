@@ -3,14 +3,18 @@
 Each distinct word shingle of a text flips one bit of the text's sketch.  Two sketches
 then differ in at most as many bits as the texts have shingles apart, so texts as
 similar as asked for have sketches within a known distance d.  Sketches are cut into
-groups of three words of 64 bits, (d + 1) / 2 groups in all: one group differs in at most
-one bit, so two of its three words are equal.  Texts that share such a pair of words are
-candidates, and their shingles are compared in full.
-
-The distance depends on the texts' sizes, so sketches are made and joined per band of
-sizes; a text near the top of its band also takes part in the next one.  Texts with
-equal sets of shingles are one node from the start.  Nothing is capped: what shares a
-signature is compared until all of it is in one component or every pair is settled.
+groups of five words of 64 bits, more than d / 3 groups in all: one group differs in at
+most two bits, so three of its five words are equal.  Texts that share such three words
+are candidates, and their shingles are compared in full.
+
+The distance depends on the texts' sizes, so sketches are made and joined per window of
+sizes: one for the sizes of each band and one for pairs on both sides of its start.  Few
+groups a text keep many shingles in each signature, so unrelated texts rarely share one.
+Texts with equal sets of shingles are one node from the start.
+
+A first join on a tenth of the signatures finds most groups of near copies; the full one
+then skips signatures whose texts are all linked already.  Nothing is capped: what shares
+a signature is compared until all of it is in one component or every pair is settled.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +36,12 @@ from landfall.llm.components import components
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 BAND_GROWTH = 1.4
+# Sketch words in a group, and how many of them may differ.
+GROUP_WORDS, SPARE_WORDS = 5, 2
 # Signatures compared in one task, about.
 GROUP_SIGNATURES = 2_000_000
 _WORD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
-_RUN = np.dtype([("node", "<i8"), ("n", "<i4")])
+_RUN = np.dtype([("node", "<i8"), ("component", "<i8"), ("n", "<i4")])
 
 
 def shingle_sets(w: tokens.Words, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,57 +65,62 @@ def shingle_sets(w: tokens.Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     return key[one], doc[one]
 
 
-class Bands:
-    """Size bands with the number of sketch groups that each needs."""
+class Windows:
+    """Ranges of set sizes that are joined on their own, with the number of sketch groups of each.
+
+    Smaller sets than the first start are only similar to equal ones or to sets beyond it.
+    """
 
     def __init__(self, percent: int, largest: int):
-        self.percent, starts = percent, [1]
-        # Up to this size two similar sets are equal sets.
-        starts.append((100 + percent) // (2 * (100 - percent)) + 1)
+        starts = [(100 + percent) // max(2 * (100 - percent), 1) + 1]
         growth = max(BAND_GROWTH, 100 / percent + 0.01)
         while starts[-1] <= largest:
             starts.append(max(starts[-1] + 1, math.ceil(starts[-1] * growth)))
         self.starts = np.array(starts)
-        apart = 2 * (self.starts[1:] - 1) * (100 - percent) // (100 + percent)
-        apart[0] = 0
-        self.groups = (apart + 2) // 2
+        self.low = -(-self.starts * percent // 100)
+        self.high = (self.starts - 1) * 100 // percent
+        # The largest sum of two sizes: on both sides of each start, then within each band.
+        both = np.concatenate([self.starts - 1 + self.high, 2 * (self.starts[1:] - 1)])
+        self.groups = both * (100 - percent) // (100 + percent) // (SPARE_WORDS + 1) + 1
 
     def entries(self, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(text, band) of every band in which a text takes part; texts without shingles have none."""
-        doc = np.flatnonzero(size > 0)
-        band = np.searchsorted(self.starts, size[doc], "right") - 1
-        above = np.minimum(band + 1, len(self.groups) - 1)
-        also = (above > band) & (100 * size[doc] >= self.percent * self.starts[above])
-        return np.concatenate([doc, doc[also]]), np.concatenate([band, above[also]])
-
-
-def signatures(key: np.ndarray, doc: np.ndarray, n_docs: int, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """The signatures of each text's sketches, and the text of each."""
+        """(text, window) of every window in which a text takes part; texts without shingles have none."""
+        band = np.searchsorted(self.starts, size, "right") - 1
+        inside = np.flatnonzero(band >= 0)
+        above = inside[size[inside] <= self.high[band[inside]]]
+        below = np.flatnonzero((size > 0) & (size >= self.low[np.minimum(band + 1, len(self.starts) - 1)]))
+        return (np.concatenate([above, below, inside]),
+                np.concatenate([band[above], band[below] + 1, len(self.starts) + band[inside]]))
+
+
+def signatures(key: np.ndarray, doc: np.ndarray, n_docs: int, windows: Windows,
+               first_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of each text's sketches, or only the first of each group, and the text of each."""
     size = np.bincount(doc, minlength=n_docs)
     start = np.concatenate([[0], np.cumsum(size)])
-    of, band = bands.entries(size)
-    groups = bands.groups[band]
-    offset = np.concatenate([[0], np.cumsum(3 * groups)])
-    # One row per shingle and band in which its text takes part.
+    of, window = windows.entries(size)
+    groups = windows.groups[window]
+    offset = np.concatenate([[0], np.cumsum(GROUP_WORDS * groups)])
+    # One row per shingle and window in which its text takes part.
     entry = np.repeat(np.arange(len(of)), size[of])
     row = np.arange(len(entry)) - np.repeat(np.cumsum(size[of]) - size[of], size[of]) + start[of][entry]
     bits = key[row]
-    word = ((bits >> np.uint64(32)) * (3 * groups[entry]).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    word = ((bits >> np.uint64(32)) * (GROUP_WORDS * groups[entry]).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
     sketch = np.zeros(offset[-1], np.uint64)
     np.bitwise_xor.at(sketch, offset[entry] + word, np.uint64(1) << (bits & np.uint64(63)))
-    three = sketch.reshape(-1, 3)
+    sketch = sketch.reshape(-1, GROUP_WORDS)
     at = np.repeat(np.arange(len(of)), groups)
     number = np.arange(len(at)) - np.repeat(np.cumsum(groups) - groups, groups)
-    tag = tokens.mixed((band[at].astype(np.uint64) << np.uint64(40)) + (number.astype(np.uint64) << np.uint64(2)))
-
-    def joined(x: np.ndarray, y: np.ndarray, tag: np.ndarray) -> np.ndarray:
-        return tokens.mixed(tokens.mixed(x * _WORD[0] + tag) + y * _WORD[1])
-
-    pairs = [joined(three[:, a], three[:, b], tag + np.uint64(i)) for i, (a, b) in enumerate(((0, 1), (0, 2), (1, 2)))]
-    equal = band[at] == 0  # small sets are only similar when equal, which one signature tells
-    pairs[0] = np.where(equal, joined(pairs[0], three[:, 2], tag), pairs[0])
-    return (np.concatenate([pairs[0], pairs[1][~equal], pairs[2][~equal]]),
-            np.concatenate([of[at], of[at][~equal], of[at][~equal]]))
+    tag = tokens.mixed((window[at].astype(np.uint64) << np.uint64(40)) + (number.astype(np.uint64) << np.uint64(8)))
+    signs = []
+    for i, chosen in enumerate(combinations(range(GROUP_WORDS), GROUP_WORDS - SPARE_WORDS)):
+        sign = tag + np.uint64(i)
+        for column in chosen:
+            sign = tokens.mixed(sign * _WORD[0] + sketch[:, column])
+        signs.append(sign)
+        if first_only:
+            break
+    return np.concatenate(signs), np.tile(of[at], len(signs))
 
 
 def _set_keys(key: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
@@ -144,13 +156,8 @@ def distance(a: bytes, b: bytes) -> int:
     return (x ^ y).bit_count()
 
 
-def _sketched(docs: DataFrame, k: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The node of every document, and which nodes share which signatures."""
-    largest, n_bytes = docs.agg(F.max(F.octet_length("text")), F.sum(F.octet_length("text"))).first()
-    bands = Bands(percent, (largest or 0) // 2 + 1)
-    per_byte = 3 / 2 * 2 * (100 - percent) / (100 + percent) / 3
-    n_groups = max(1, math.ceil((n_bytes or 0) * per_byte / GROUP_SIGNATURES))
-
+def _shingle_sets(docs: DataFrame, k: int) -> DataFrame:
+    """Size, node and whole sketch of every document's set."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in tokens.words(batch.column(1)):
@@ -161,15 +168,31 @@ def _sketched(docs: DataFrame, k: int, percent: int) -> tuple[DataFrame, DataFra
                     "node": pa.array(_set_keys(key, doc, w.n_docs), mask=size == 0),
                     "sketch": pa.array(whole_sketches(key, doc, w.n_docs), pa.binary())})
 
+    return docs.select("id", "text").mapInArrow(measure, "id long, n_shingles long, node long, sketch binary")
+
+
+def shared_signatures(docs: DataFrame, k: int, percent: int, first_only: bool) -> DataFrame:
+    """Which nodes share which signatures, where not all of them are in one ``component`` already."""
+    largest, n_bytes = docs.agg(F.max(F.octet_length("text")), F.sum(F.octet_length("text"))).first()
+    windows = Windows(percent, (largest or 0) // 2 + 1)
+    per_group = 1 if first_only else math.comb(GROUP_WORDS, SPARE_WORDS)
+    per_byte = per_group / (SPARE_WORDS + 1) * 2 * (100 - percent) / (100 + percent) / 3
+    n_groups = max(1, math.ceil((n_bytes or 0) * per_byte / GROUP_SIGNATURES))
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            known = batch.column(1)
+            linked = np.asarray(known.is_valid())
+            known = known.fill_null(0).to_numpy()
             for w in tokens.words(batch.column(0)):
                 key, doc = shingle_sets(w, k)
                 node = _set_keys(key, doc, w.n_docs)
+                here = slice(w.first, w.first + w.n_docs)
+                component = np.where(linked[here], known[here], node)
                 # Copies in one batch are signed once.
                 first = np.zeros(w.n_docs, bool)
                 first[np.unique(node, return_index=True)[1]] = True
-                sign, of = signatures(key[first[doc]], doc[first[doc]], w.n_docs, bands)
+                sign, of = signatures(key[first[doc]], doc[first[doc]], w.n_docs, windows, first_only)
                 group = (sign % np.uint64(n_groups)).astype(np.int64)
                 order = np.lexsort((of, group))
                 sign, of, group = sign[order], of[order], group[order]
@@ -178,7 +201,7 @@ def _sketched(docs: DataFrame, k: int, percent: int) -> tuple[DataFrame, DataFra
                 for a, b in zip(starts, np.append(starts[1:], len(group))):
                     own, sizes = np.unique(of[a:b], return_counts=True)
                     run = np.empty(len(own), _RUN)
-                    run["node"], run["n"] = node[own], sizes
+                    run["node"], run["component"], run["n"] = node[own], component[own], sizes
                     runs.append(run.tobytes())
                     signs.append(sign[a:b].tobytes())
                 yield pa.RecordBatch.from_pydict({"group": pa.array(present, pa.int32()),
@@ -187,25 +210,23 @@ def _sketched(docs: DataFrame, k: int, percent: int) -> tuple[DataFrame, DataFra
     def meet(table: pa.Table) -> pa.Table:
         runs = np.frombuffer(b"".join(table["runs"].to_pylist()), _RUN)
         sign = np.frombuffer(b"".join(table["signs"].to_pylist()), np.uint64)
-        node = np.repeat(runs["node"], runs["n"])
+        run = np.repeat(np.arange(len(runs), dtype=np.int32), runs["n"])
         order = np.argsort(sign)
-        sign, node = sign[order], node[order]
-        same = sign[1:] == sign[:-1]
-        shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-        sign, node = sign[shared], node[shared]
+        sign, run = sign[order], run[order]
+        new = np.concatenate([[True], sign[1:] != sign[:-1]])
+        starts = np.flatnonzero(new)
+        component = runs["component"][run]
+        apart = np.minimum.reduceat(component, starts) != np.maximum.reduceat(component, starts)
+        keep = apart[np.cumsum(new) - 1]
+        sign, node = sign[keep], runs["node"][run[keep]]
         order = np.lexsort((node, sign))
         sign, node = sign[order], node[order]
-        new = np.ones(len(sign), bool)
-        new[1:] = (sign[1:] != sign[:-1]) | (node[1:] != node[:-1])
-        sign, node = sign[new], node[new]
-        _, place, n = np.unique(sign, return_inverse=True, return_counts=True)
-        keep = n[place] > 1
-        return pa.table({"sign": sign[keep].view(np.int64), "node": node[keep]})
+        once = np.ones(len(sign), bool)
+        once[1:] = (sign[1:] != sign[:-1]) | (node[1:] != node[:-1])
+        return pa.table({"sign": sign[once].view(np.int64), "node": node[once]})
 
-    nodes = saved(docs.select("id", "text").mapInArrow(measure, "id long, n_shingles long, node long, sketch binary"), "shingle-sets")
-    shared = (docs.select("text").mapInArrow(sign, "group int, runs binary, signs binary")
-              .groupBy("group").applyInArrow(meet, "sign long, node long"))
-    return nodes, saved(shared, "shared-signatures")
+    return (docs.select("text", "component").mapInArrow(sign, "group int, runs binary, signs binary")
+            .groupBy("group").applyInArrow(meet, "sign long, node long"))
 
 
 def _exact_set(text: str, k: int) -> frozenset:
@@ -246,6 +267,38 @@ def verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFr
             .mapInArrow(check, "a long, b long"))
 
 
+def _links(docs: DataFrame, shared: DataFrame, sketches: DataFrame, links: DataFrame | None, partner: str,
+           k: int, percent: int) -> DataFrame:
+    """Links between nodes that share a signature and that ``links`` leaves apart.
+
+    With the ``min`` or ``max`` node as partner each candidate is held against one other
+    of its signature, which settles whole groups of near copies; ``all`` compares what is
+    still apart pair by pair.
+    """
+    grouped = shared.withColumn("component", F.col("node"))
+    if links is not None:
+        now = components(links).withColumnRenamed("component", "known")
+        grouped = shared.join(now, "node", "left").withColumn("component", F.coalesce("known", "node")).drop("known")
+    apart = (grouped.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high"))
+    open_ = saved(grouped.join(apart.select("sign"), "sign"), "open-signatures")
+    one = open_.select("sign", F.col("node").alias("a"), F.col("component").alias("component_a"))
+    two = open_.select("sign", F.col("node").alias("b"), F.col("component").alias("component_b"))
+    if partner != "all":
+        leader = open_.groupBy("sign").agg(getattr(F, partner)(F.struct("node", "component")).alias("l"))
+        one = leader.select("sign", F.col("l.node").alias("a"), F.col("l.component").alias("component_a"))
+    pairs = (one.join(two, "sign").filter("component_a != component_b")
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    if partner != "all":  # one candidate each is enough here
+        pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    near = saved(close_enough(pairs, sketches, percent), "close-pairs")
+    wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct().join(sketches, "node")
+    wanted = saved(wanted.select("node", F.col("id").alias("first")), "wanted-texts")
+    texts = saved(docs.join(wanted, F.col("id") == F.col("first")).select("node", "text")
+                  .dropDuplicates(["node"]), "candidate-texts")
+    return saved(verified(near, texts, k, percent), "verified-links")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = SHINGLE_WORDS,
                     percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: ``n_shingles`` and ``component_id``, the smallest id it is linked to.
@@ -256,39 +309,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are one document for the links.  A null id joins no component.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    nodes, shared = _sketched(docs, k, percent)
+    nodes = saved(_shingle_sets(docs, k), "shingle-sets")
     sets = nodes.filter("node is not null and id is not null")
-    firsts = sets.groupBy("node").agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("first"))
-    # One document stands for each set that has a candidate.
-    sketches = saved(shared.select("node").distinct().join(firsts, "node").select("node", "first.*"), "candidate-sketches")
-    links = None
-    for attempt in ("min", "max", "all"):
-        # Each candidate is held against one other of its signature, which settles whole
-        # groups of near copies; only what is still apart is compared pair by pair.
-        grouped = shared.withColumn("component", F.col("node"))
-        if links is not None:
-            now = components(links).withColumnRenamed("component", "known")
-            grouped = shared.join(now, "node", "left").withColumn("component", F.coalesce("known", "node")).drop("known")
-        apart = (grouped.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.min("node").alias("min"), F.max("node").alias("max"))
-                 .filter("low < high"))
-        open_ = saved(grouped.join(apart.select("sign"), "sign"), "open-signatures")
-        one = open_.select("sign", F.col("node").alias("a"), F.col("component").alias("component_a"))
-        two = open_.select("sign", F.col("node").alias("b"), F.col("component").alias("component_b"))
-        if attempt != "all":
-            leader = open_.groupBy("sign").agg(getattr(F, attempt)(F.struct("node", "component")).alias("l"))
-            one = leader.select("sign", F.col("l.node").alias("a"), F.col("l.component").alias("component_a"))
-        pairs = (one.join(two, "sign").filter("component_a != component_b")
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        if attempt != "all":  # one candidate each is enough here
-            pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-        near = saved(close_enough(pairs, sketches, percent), "close-pairs")
-        wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct().join(sketches, "node")
-        wanted = saved(wanted.select("node", F.col("id").alias("first")), "wanted-texts")
-        texts = saved(docs.join(wanted, F.col("id") == F.col("first")).select("node", "text")
-                      .dropDuplicates(["node"]), "candidate-texts")
-        found = saved(verified(near, texts, k, percent), "verified-links")
-        links = found if links is None else links.union(found)
+    # One document stands for each set.
+    sketches = saved(sets.groupBy("node").agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("first"))
+                     .select("node", "first.*"), "set-sketches")
+    unlinked = docs.withColumn("component", F.lit(None).cast("long"))
+    shared = saved(shared_signatures(unlinked, k, percent, first_only=True), "first-signatures")
+    links = _links(docs, shared, sketches, None, "min", k, percent)
+    linked = saved(components(links).join(sets.select("node", "id"), "node").groupBy("id")
+                   .agg(F.min("component").alias("component")), "linked-documents")
+    shared = saved(shared_signatures(docs.join(linked, "id", "left"), k, percent, first_only=False), "shared-signatures")
+    for partner in ("min", "max", "all"):
+        links = links.union(_links(docs, shared, sketches, links, partner, k, percent))
     # An id with several texts ties their sets together.
     tied = saved(sets.groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b"), "tied-sets")
     links = links.union(sets.join(tied.select("id", "a"), "id").select("a", F.col("node").alias("b")))
