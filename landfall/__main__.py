@@ -4,8 +4,7 @@
     python -m landfall spec.json [--available-now]
 
 The spec file holds the fields of ``LandingSpec`` plus a ``source`` object:
-``{"format": "kinesis", "options": {...}}`` for a live stream (or its archive,
-with ``"client": "archive"``), or ``{"format": "archive", "path": ...,
+``{"format": "kinesis", "options": {...}}`` for a live stream, or ``{"format": "archive", "path": ...,
 "max_files_per_trigger": N}`` for a folder of delivery files (a backlog is then
 landed in batches of at most N files).  The spec is checked before the query starts; the
 process exits non-zero naming the first broken rule.

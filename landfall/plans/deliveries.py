@@ -12,40 +12,19 @@ from landfall.plans.tables import (
     read_table,
     records_by_stream,
     run_paths,
-    table_path,
+    stream_table,
 )
-from landfall.sources.kinesis import SCHEMA as SHARD_STREAM_SCHEMA
-from landfall.sources.records import record_stream
 from landfall.sources.positions import pending_per_lease
 
 
-def shard_stream(spark: SparkSession, folder: str, stream_name: str = JSON_STREAM) -> DataFrame:
-    """A stream's delivery table replayed through the shard-parallel stream reader.
-
-    Shards come from the shard map; every shard with records becomes one read
-    task per micro-batch, exactly as with the live service.
-    """
-    return record_stream(spark, "kinesis", stream=stream_name, client="archive",
-                         archive_path=table_path(folder, STREAM_TABLES[stream_name]),
-                         shards_path=table_path(folder, "shards"))
-
-
 def _drain_stream(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """Read the JSON stream from its oldest record until caught up; return what was read.
-
-    A second run on the same checkpoint must find nothing new: the backlog was
-    drained and the shard positions saved.
-    """
+    """Read the JSON stream from its oldest record until caught up; return what was read."""
     out, checkpoint = run_paths(spark, label)
-    for attempt in range(2):
-        query = (shard_stream(spark, folder).writeStream.format("parquet")
-                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))
-        query.awaitTermination()
-        if attempt == 1:
-            read_again = sum(p["numInputRows"] for p in query.recentProgress)
-            if read_again:
-                raise RuntimeError(f"restart re-read {read_again} deliveries of a drained stream")
-    return spark.read.schema(SHARD_STREAM_SCHEMA).parquet(out)
+    records = stream_table(spark, folder, STREAM_TABLES[JSON_STREAM])
+    query = (records.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start(out))
+    query.awaitTermination()
+    return spark.read.schema(records.schema).parquet(out)
 
 
 def stream_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +38,7 @@ def backlog_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_parallel_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliveries per shard of the JSON stream, read one task per shard."""
+    """Deliveries per shard of the JSON stream, however its files are split over tasks."""
     return deliveries.deliveries_per_shard(_drain_stream(spark, folder, "shard-read"))
 
 

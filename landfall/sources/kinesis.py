@@ -11,23 +11,22 @@ Register once per session, then read::
 Each micro-batch is planned on the driver and read on executors: the shard list
 is fetched again for every batch (so shards created by a split are picked up and
 closed ones drain), and every shard with new records becomes one input
-partition, read by one task.  A batch of a shard is the records that arrived
-after the previous batch's cut-off time and at or before this batch's cut-off
-(now minus ``lag_seconds``), so a failed batch is re-read with exactly the same
-records.  A new query starts at the oldest retained record of each shard; the
+partition, read by one task.  A batch of a shard is the records whose arrival time
+lies after the previous batch's cut-off and at or before this batch's, so a failed
+batch is re-read with exactly the same records.  The cut-off is the service's own
+clock minus ``lag_seconds`` (60 by default): a record may become readable, or stand
+out of order in its shard, up to that long after its arrival time.  A new query starts at the oldest retained record of each shard; the
 ``starting_positions`` option (JSON ``{"shardId-...": checkpoint}``) resumes from
 saved positions instead, where a checkpoint is a sequence number, or
 ``TRIM_HORIZON``, ``LATEST`` or ``SHARD_END``.
 
 Rows: ``stream_name, shard_id, sequence_number, partition_key, arrival_ts, data``.
 
-The client is built on executors: ``client=kinesis`` (the default) uses boto3,
-imported only when a client is first needed; ``client=archive`` replays a
-Parquet archive of deliveries (see ``landfall.sources.archive``); any other
-client is named by ``client_factory``, an import path ``module:callable``
-taking the options dict.  The boto3 client is untested against the real
-service here; the tests drive the reader with an in-memory client and with
-the archive client.
+The client is built on executors. The default one uses boto3,
+imported only when a client is first needed; any other client is named by
+``client_factory``, an import path ``module:callable`` taking the options dict.
+The boto3 client is untested against the real service here; the tests drive the
+reader with an in-memory client.
 """
 
 from __future__ import annotations
@@ -35,16 +34,14 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import json
-import time
 from collections.abc import Iterator
 from dataclasses import dataclass
+from email.utils import parsedate_to_datetime
 
 from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-from landfall.sources.archive import ArchiveShardClient
-
 SCHEMA = ("stream_name string, shard_id string, sequence_number string, partition_key string, "
           "arrival_ts timestamp, data binary")
 
@@ -58,8 +55,8 @@ def _load_factory(path: str):
     return getattr(importlib.import_module(module), attr)
 
 
-def _now_ms() -> int:
-    return int(time.time() * 1000)
+def lag_ms(options: dict) -> int:
+    return int(float(options.get("lag_seconds", "60")) * 1000)
 
 
 @dataclass(frozen=True)
@@ -77,6 +74,7 @@ class Boto3ShardClient:
 
     def __init__(self, options: dict, service=None):
         self.stream = options["stream"]
+        self.lag_ms = lag_ms(options)
         if service is not None:
             self.client = service
             return
@@ -94,6 +92,11 @@ class Boto3ShardClient:
                                             region_name=options.get("region"))
         self.client = session.client("kinesis", endpoint_url=options.get("endpoint") or None)
 
+    def now_ms(self) -> int:
+        """The service's clock, from the date of a response."""
+        response = self.client.list_shards(StreamName=self.stream, MaxResults=1)
+        return int(parsedate_to_datetime(response["ResponseMetadata"]["HTTPHeaders"]["date"]).timestamp() * 1000)
+
     def list_shards(self) -> list[dict]:
         shards, token = [], None
         while True:
@@ -108,6 +111,7 @@ class Boto3ShardClient:
 
     def read(self, shard_id: str, after_sequence: str | None, after_ms: int | None,
              until_ms: int) -> Iterator[tuple]:
+        """Records after a position whose arrival time is at most ``until_ms``."""
         if after_sequence is not None:
             kw = {"ShardIteratorType": "AFTER_SEQUENCE_NUMBER", "StartingSequenceNumber": after_sequence}
         elif after_ms is not None:
@@ -120,8 +124,11 @@ class Boto3ShardClient:
             page = self.client.get_records(ShardIterator=iterator, Limit=10000)
             for r in page["Records"]:
                 arrived = r["ApproximateArrivalTimestamp"]
-                if int(arrived.timestamp() * 1000) > until_ms:
+                arrived_ms = int(arrived.timestamp() * 1000)
+                if arrived_ms > until_ms + self.lag_ms:
                     return
+                if arrived_ms > until_ms or (after_ms is not None and arrived_ms <= after_ms):
+                    continue
                 yield r["SequenceNumber"], r["PartitionKey"], arrived, r["Data"]
             if not page["Records"] and page.get("MillisBehindLatest", 0) == 0:
                 return
@@ -134,7 +141,7 @@ class ShardStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict, client_factory):
         self.options = options
         self.client_factory = client_factory
-        self.lag_ms = int(float(options.get("lag_seconds", "1")) * 1000)
+        self.lag_ms = lag_ms(options)
         self._client = None
 
     def _client_now(self):
@@ -144,7 +151,7 @@ class ShardStreamReader(DataSourceStreamReader):
 
     def initialOffset(self) -> dict:
         saved = json.loads(self.options.get("starting_positions") or "{}")
-        now = _now_ms()
+        now = self._client_now().now_ms()
         offsets = {}
         for shard in self._client_now().list_shards():
             sid = shard["shard_id"]
@@ -158,7 +165,7 @@ class ShardStreamReader(DataSourceStreamReader):
         return offsets
 
     def latestOffset(self) -> dict:
-        until = _now_ms() - self.lag_ms
+        until = self._client_now().now_ms() - self.lag_ms
         return {shard["shard_id"]: {"after_ms": until} for shard in self._client_now().list_shards()}
 
     def partitions(self, start: dict, end: dict) -> list[ShardRange]:
@@ -173,33 +180,17 @@ class ShardStreamReader(DataSourceStreamReader):
     def read(self, partition: ShardRange) -> Iterator:
         stream = self.options.get("stream")
         client = self.client_factory(self.options)
-        args = (partition.shard_id, partition.after_sequence, partition.after_ms, partition.until_ms)
-        if hasattr(client, "read_batches"):
-            import pyarrow as pa
-
-            for batch in client.read_batches(*args):
-                n = batch.num_rows
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([stream] * n, pa.string()), pa.array([partition.shard_id] * n, pa.string()),
-                     batch.column("sequence_number"), batch.column("partition_key"),
-                     batch.column("arrival_ts"), batch.column("data")],
-                    names=["stream_name", "shard_id", "sequence_number", "partition_key", "arrival_ts", "data"])
-            return
-        for seq, key, arrived, data in client.read(*args):
+        for seq, key, arrived, data in client.read(partition.shard_id, partition.after_sequence,
+                                                   partition.after_ms, partition.until_ms):
             yield stream, partition.shard_id, seq, key, arrived, bytes(data)
 
     def commit(self, end: dict) -> None:
         """Positions live in the query checkpoint; nothing to release."""
 
 
-# Built-in clients: the live service, and an archive of deliveries replayed shard by shard.
-CLIENTS = {"kinesis": Boto3ShardClient, "archive": ArchiveShardClient}
-
-
 class KinesisDataSource(DataSource):
     """``format("kinesis")``: options ``stream``, ``region``, ``role_arn``, ``starting_positions``,
-    ``lag_seconds``, ``endpoint``, and ``client`` (``kinesis`` or ``archive``) or
-    ``client_factory`` (an import path) to choose the client."""
+    ``lag_seconds``, ``endpoint``, and ``client_factory`` (an import path) for another client."""
 
     @classmethod
     def name(cls) -> str:
@@ -214,7 +205,7 @@ class KinesisDataSource(DataSource):
         if self.options.get("client_factory"):
             factory = _load_factory(self.options["client_factory"])
         else:
-            factory = CLIENTS[self.options.get("client", "kinesis")]
+            factory = Boto3ShardClient
         return ShardStreamReader(dict(self.options), factory)
 
 

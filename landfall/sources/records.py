@@ -58,7 +58,7 @@ def record_stream(spark: SparkSession, source: str = "kinesis", **options) -> Da
     """Open a stream of delivery records.
 
     ``source="kinesis"`` reads a live stream (options of the ``kinesis`` format:
-    ``stream``, ``region``, ``role_arn``, ``starting_positions``, ``client`` ...);
+    ``stream``, ``region``, ``role_arn``, ``starting_positions`` ...);
     ``source="archive"`` streams delivery files under ``path``, with an optional
     ``max_files_per_trigger`` bounding each micro-batch.
     """

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 
-def write_stream(path: str, shards: list[dict], records: list[dict]) -> None:
+def write_stream(path: str, shards: list[dict], records: list[dict], now: int | None = None) -> None:
+    """``now`` stops the service's clock; a record can be read from its ``visible`` time on."""
     with open(path, "w") as f:
-        json.dump({"shards": shards, "records": records}, f)
+        json.dump({"shards": shards, "records": records, "now": now}, f)
 
 
 class StubShardClient:
@@ -20,7 +22,11 @@ class StubShardClient:
         with open(options["stub_path"]) as f:
             state = json.load(f)
         self.shards = state["shards"]
-        self.records = state["records"]
+        self.now = state["now"] or int(time.time() * 1000)
+        self.records = [r for r in state["records"] if r.get("visible", 0) <= self.now]
+
+    def now_ms(self) -> int:
+        return self.now
 
     def list_shards(self) -> list[dict]:
         return self.shards
@@ -34,6 +40,6 @@ class StubShardClient:
             if after_ms is not None and r["ms"] <= after_ms:
                 continue
             if r["ms"] > until_ms:
-                return
+                continue
             yield (r["seq"], r["key"], dt.datetime.fromtimestamp(r["ms"] / 1000, dt.timezone.utc),
                    r["data"].encode("utf-8"))

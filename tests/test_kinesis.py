@@ -96,33 +96,36 @@ def test_stream_option_required(spark):
         KinesisDataSource({}).streamReader(None)
 
 
-def test_archive_client_resumes_after_saved_positions(spark):
-    """The archive client serves a delivery table shard by shard, after saved positions."""
-    import pyarrow.parquet as pq
-
-    from landfall.sources.archive import ArchiveShardClient
-    from tests.support import data_folder
-
-    folder = data_folder("odd")
-    leases = {r["lease_key"]: r["checkpoint"] for r in pq.read_table(f"{folder}/lease_checkpoints.parquet").to_pylist()
-              if r["application_name"] == "qlogs-to-parquet" and r["stream_name"] == "catalog-query-logs"}
-    options = {"stream": "catalog-query-logs", "archive_path": f"{folder}/log_records.parquet",
-               "shards_path": f"{folder}/shards.parquet", "lag_seconds": "0",
-               "starting_positions": json.dumps(leases)}
-    reader = ShardStreamReader(options, ArchiveShardClient)
-    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
-    assert len({p.shard_id for p in parts}) == len(parts)
-    got = collections.Counter()
-    for p in parts:
-        for batch in reader.read(p):
-            for r in batch.to_pylist():
-                got[(r["shard_id"], r["sequence_number"])] += 1
-    expected = collections.Counter()
-    for r in pq.read_table(f"{folder}/log_records.parquet").to_pylist():
-        cp, seq = leases.get(r["shard_id"], "TRIM_HORIZON"), r["sequence_number"]
-        if cp == "TRIM_HORIZON" or (cp not in ("LATEST", "SHARD_END") and (len(seq), seq) > (len(cp), cp)):
-            expected[(r["shard_id"], seq)] += 1
-    assert got == expected
+def _land_in_batches(path, shards, records, clocks):
+    """Sequence numbers read by one batch for each time of the service's clock."""
+    start, got = None, []
+    for now in clocks:
+        stub.write_stream(path, shards, records, now)
+        reader = _reader(path, lag_seconds="60")
+        start = start or reader.initialOffset()
+        end = reader.latestOffset()
+        got.append([r[2] for p in reader.partitions(start, end) for r in reader.read(p)])
+        start = end
+    return got
+
+
+def test_service_clock_behind_the_local_one_loses_nothing(scratch):
+    """Batches end by the service's clock, here ten minutes behind this machine's."""
+    service = int(time.time() * 1000) - 600_000
+    records = [_record("a", 1, service - 90_000, "u"), _record("a", 2, service + 5_000, "u")]
+    records[1]["visible"] = service + 5_000
+    got = _land_in_batches(os.path.join(scratch, "stream.json"), _shards("a"), records, [service, service + 120_000])
+    assert got == [[records[0]["seq"]], [records[1]["seq"]]]
+
+
+def test_record_visible_late_is_read_once(scratch):
+    """A record that can be read only 40 seconds after its arrival time is not skipped."""
+    now = int(time.time() * 1000) - 600_000
+    records = [_record("a", 1, now - 90_000, "u"), _record("a", 2, now - 5_000, "u"), _record("a", 3, now - 4_000, "u")]
+    records[1]["visible"] = now + 35_000
+    got = _land_in_batches(os.path.join(scratch, "stream.json"), _shards("a"), records,
+                           [now, now + 40_000, now + 120_000])
+    assert sorted(s for batch in got for s in batch) == [r["seq"] for r in records]
 
 
 class FakeKinesis:
@@ -134,7 +137,8 @@ class FakeKinesis:
 
     def list_shards(self, **kw):
         if "NextToken" not in kw:
-            return {"Shards": [{"ShardId": "a", "SequenceNumberRange": {"StartingSequenceNumber": "1"}}],
+            return {"ResponseMetadata": {"HTTPHeaders": {"date": "Sun, 01 Mar 2026 00:00:00 GMT"}},
+                    "Shards": [{"ShardId": "a", "SequenceNumberRange": {"StartingSequenceNumber": "1"}}],
                     "NextToken": "page-2"}
         return {"Shards": [{"ShardId": "b", "ParentShardId": "a",
                             "SequenceNumberRange": {"StartingSequenceNumber": "5", "EndingSequenceNumber": "9"}}]}
@@ -169,7 +173,8 @@ def test_service_client_pages_and_ranges():
 
     now = int(time.time() * 1000)
     fake = FakeKinesis(_service_records(now))
-    client = Boto3ShardClient({"stream": "s"}, service=fake)
+    client = Boto3ShardClient({"stream": "s", "lag_seconds": "1"}, service=fake)
+    assert client.now_ms() == 1_772_323_200_000
     assert client.list_shards() == [
         {"shard_id": "a", "parent_shard_id": None, "ending_sequence_number": None},
         {"shard_id": "b", "parent_shard_id": "a", "ending_sequence_number": "9"}]
@@ -178,5 +183,10 @@ def test_service_client_pages_and_ranges():
     assert [r[0] for r in client.read("a", None, None, now - 2500)] == ["10", "11", "12"]
     assert [r[0] for r in client.read("a", "11", None, now)] == ["12", "13", "14"]
     list(client.read("a", None, now - 3000, now))
+    fake.records[1], fake.records[3] = fake.records[3], fake.records[1]
+    client.lag_ms = 5000  # records may stand out of order by that much
+    assert sorted(r[0] for r in client.read("a", None, None, now - 2500)) == ["10", "11", "12"]
+    assert sorted(r[0] for r in client.read("a", None, now - 2500, now)) == ["13", "14"]
     kinds = [k for _, k, _ in fake.iterator_requests]
-    assert kinds == ["TRIM_HORIZON", "TRIM_HORIZON", "AFTER_SEQUENCE_NUMBER", "AT_TIMESTAMP"]
+    assert kinds == ["TRIM_HORIZON", "TRIM_HORIZON", "AFTER_SEQUENCE_NUMBER", "AT_TIMESTAMP",
+                     "TRIM_HORIZON", "AT_TIMESTAMP"]
