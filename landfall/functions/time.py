@@ -6,6 +6,8 @@ pattern.  Parts are rendered as zero-padded strings in an explicit time zone
 (UTC by default) whatever the session time zone is.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +56,26 @@ def clock_day(ts: Column | str, tz: str = UTC) -> Column:
     return part(in_zone(ts, tz), "day")
 
 
+def exact_shape(pattern: str) -> str | None:
+    """Regular expression of the texts that a numeric datetime pattern describes, letter for letter.
+
+    Spark's parser takes literals and ``Z`` in any case and years of more digits than the
+    pattern has.  None for patterns with other parts than numbers, offsets and literals.
+    """
+    shape = ""
+    for m in re.finditer(r"'((?:[^']|'')*)'|(([A-Za-z])\3*)|(.)", pattern, re.DOTALL):
+        literal, run, letter, other = m.groups()
+        if run == "XXX":
+            shape += "(Z|[+-][0-9]{2}:[0-9]{2})"
+        elif run and letter in "yMdHms" and not (letter == "M" and len(run) > 2):
+            shape += f"[0-9]{{{len(run)}}}" if len(run) > 1 else "[0-9]+"
+        elif run or other in ("[", "]"):
+            return None
+        else:
+            shape += re.escape(other or literal.replace("''", "'") or "'")
+    return rf"\A{shape}\z"
+
+
 def parse_time(text: Column | str, pattern: str, strict: bool = True) -> Column:
     """Parse timestamp text with a Spark datetime pattern.
 
@@ -62,6 +84,9 @@ def parse_time(text: Column | str, pattern: str, strict: bool = True) -> Column:
     """
     c = as_col(text)
     parsed = F.try_to_timestamp(c, F.lit(pattern))
+    shape = exact_shape(pattern)
+    if shape:
+        parsed = F.when(c.rlike(shape), parsed)
     if not strict:
         return parsed
     return F.when(c.isNotNull() & parsed.isNull(),

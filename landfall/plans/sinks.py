@@ -12,6 +12,12 @@ from landfall.sinks.files import read_landed, write_partitioned
 REPORT_DAY = ("2026", "03", "01")
 
 
+def of_day(landed: DataFrame, date: tuple[str, str, str] = REPORT_DAY) -> DataFrame:
+    """The rows of one processing date; on a landed folder this reads that date's folder only."""
+    year, month, day = date
+    return landed.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
+
+
 def _round_trip(spark: SparkSession, table: DataFrame, output_format: str, label: str) -> DataFrame:
     out = run_folder(spark, label)
     write_partitioned(table, output_format, out)
@@ -36,14 +42,9 @@ def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_day_read(spark: SparkSession, folder: str) -> DataFrame:
-    """One processing day of the landed dataset, reading only that day's folder."""
+    """One processing day of the landed dataset, written to and read from that day's folder alone."""
     landed = read_table(spark, folder, "landed_logs")
-    out = run_folder(spark, "landed")
-    write_partitioned(landed, "PARQUET", out)
-    year, month, day = REPORT_DAY
-    data_schema = landed.drop("year", "month", "day").schema
-    return (read_landed(spark, out, "PARQUET", data_schema)
-            .where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day)))
+    return of_day(_round_trip(spark, of_day(landed), "PARQUET", "landed-day"))
 
 
 # DuckDB SQL stating the results: the Parquet and JSON round trips return the table unchanged,

@@ -28,6 +28,14 @@ def test_parse_time_matches_rules(spark):
     assert got == {t: rules.iso_instant(t) for t in TEXTS}
 
 
+def test_parse_time_takes_the_pattern_letter_for_letter(spark):
+    texts = ["2026-03-05T23:30:00Z", "2026-03-05t23:30:00Z", "2026-03-05T23:30:00z", "+12026-03-05T23:30:00Z",
+             "2026-03-05T23:30:00Z\n"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    parsed = df.where(parse_time("t", ISO_SECONDS_PATTERN, strict=False).isNotNull())
+    assert [r.i for r in parsed.collect()] == [0]
+
+
 def test_parse_time_strict_fails(spark):
     df = spark.createDataFrame([("2026-03-05 23:30:00",)], "t string")
     with pytest.raises(Exception):
