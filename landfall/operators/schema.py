@@ -53,17 +53,6 @@ def sample_schema_fields(sample: Column | str) -> Column:
     return fields_udf(as_col(sample))
 
 
-# ---------------------------------------------------------------------------
-# Schemas for one job.
-# ---------------------------------------------------------------------------
-
-
-def schema_from_fields(fields: list[tuple[str, str]]) -> T.StructType:
-    return T.StructType([
-        T.StructField(name, T._parse_datatype_string(ftype)) for name, ftype in fields
-    ])
-
-
 def infer_schema(spark: SparkSession, sample: str | None = None,
                  sample_path: str | None = None) -> T.StructType:
     """Infer a job's table schema from an inline sample or a file of samples.

@@ -24,13 +24,15 @@ class UnwritableSchema(ValueError):
     """The table cannot be written in the requested format."""
 
 
-def writer_options(output_format: str) -> dict[str, str]:
-    """Writer options of a format (also used by the streaming file sink)."""
+def writer_options(output_format: str, n_columns: int) -> dict[str, str]:
+    """Writer options of a format for that many data columns (also used by the streaming file sink)."""
     fmt = normalise_format(output_format, OUTPUT_FORMATS, "output")
     if fmt == "PARQUET":
         return {"compression": "snappy"}
     if fmt == "CSV":
-        return {"header": "false", "sep": ",", "quote": '"', "escape": "\\", "lineSep": "\n"}
+        options = {"header": "false", "sep": ",", "quote": '"', "escape": "\\", "lineSep": "\n"}
+        # A null alone in its row would leave an empty line, which readers skip.
+        return options | {"nullValue": '""'} if n_columns == 1 else options
     return {}
 
 
@@ -60,7 +62,7 @@ def write_partitioned(df: DataFrame, output_format: str, path: str,
         df = df.repartition(num_partitions)
     (df.write.mode("append")
        .format(fmt.lower())
-       .options(**writer_options(fmt))
+       .options(**writer_options(fmt, len(data_schema)))
        .partitionBy(*partition_cols)
        .save(path))
 

@@ -17,6 +17,7 @@ with a round-robin shuffle of the raw payloads that bounds the files per folder.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -47,6 +48,11 @@ def prepare(spark: SparkSession, spec: LandingSpec) -> LandingJob:
     """Validate the spec and fix the schema once, before any record is read."""
     check_spec(spec)
     schema = resolve_schema(spark, schema=spec.schema, sample=spec.sample, sample_path=spec.sample_path)
+    if spark.conf.get("spark.sql.caseSensitive") != "true":
+        names = Counter(n.lower() for n in schema.names)
+        clashing = [n for n in schema.names if names[n.lower()] > 1]
+        if clashing:
+            raise SpecError("ambiguous_fields", f"fields differ only in case: {', '.join(clashing)}")
     fmt_in = spec.input_format.strip().upper()
     fmt_out = check_writable(schema, spec.output_format)
     if fmt_in == "CSV":
@@ -153,7 +159,7 @@ def start_landing(spark: SparkSession, spec: LandingSpec, records: Records,
                   .queryName(spec.application_name)
                   .outputMode("append")
                   .format(job.output_format.lower())
-                  .options(**writer_options(job.output_format))
+                  .options(**writer_options(job.output_format, len(job.schema)))
                   .partitionBy(*job.partition_cols)
                   .option("checkpointLocation", spec.checkpoint_path))
     if available_now:
