@@ -21,6 +21,8 @@ saved positions instead, where a checkpoint is a sequence number, or
 ``TRIM_HORIZON``, ``LATEST`` or ``SHARD_END``.
 
 Rows: ``stream_name, shard_id, sequence_number, partition_key, arrival_ts, data``.
+Records that a producer packed into one come back as they were before, each with the
+sequence number of the record that carried them.
 
 The client is built on executors. The default one uses boto3,
 imported only when a client is first needed; any other client is named by
@@ -32,6 +34,7 @@ reader with an in-memory client.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import importlib
 import json
 from collections.abc import Iterator
@@ -69,6 +72,46 @@ class ShardRange(InputPartition):
     until_ms: int
 
 
+# Producers may pack several user records into one: these bytes, a protocol-buffer message
+# (1: partition keys, 3: records of 1: key index and 3: data) and the message's MD5 digest.
+AGGREGATE_MAGIC = b"\xf3\x89\x9a\xc2"
+DIGEST_BYTES = 16
+
+
+def _varint(data: bytes, at: int) -> tuple[int, int]:
+    value = shift = 0
+    while True:
+        byte = data[at]
+        value |= (byte & 127) << shift
+        at, shift = at + 1, shift + 7
+        if byte < 128:
+            return value, at
+
+
+def _message_fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """(field number, value) of a protocol-buffer message of numbers and byte strings."""
+    at = 0
+    while at < len(data):
+        tag, at = _varint(data, at)
+        value, at = _varint(data, at)
+        if tag & 7 == 2:
+            value, at = data[at:at + value], at + value
+        elif tag & 7:
+            raise ValueError(f"unexpected wire type {tag & 7}")
+        yield tag >> 3, value
+
+
+def user_records(partition_key: str, data: bytes) -> list[tuple[str, bytes]]:
+    """(partition key, data) of each user record in a stream record, which is mostly one."""
+    message = data[len(AGGREGATE_MAGIC):-DIGEST_BYTES]
+    if not data.startswith(AGGREGATE_MAGIC) or hashlib.md5(message).digest() != data[-DIGEST_BYTES:]:
+        return [(partition_key, data)]
+    fields = list(_message_fields(message))
+    keys = [value.decode() for number, value in fields if number == 1]
+    packed = [dict(_message_fields(value)) for number, value in fields if number == 3]
+    return [(keys[record[1]], record.get(3, b"")) for record in packed]
+
+
 class Boto3ShardClient:
     """Kinesis access through boto3, with an optional assumed role."""
 
@@ -182,7 +225,8 @@ class ShardStreamReader(DataSourceStreamReader):
         client = self.client_factory(self.options)
         for seq, key, arrived, data in client.read(partition.shard_id, partition.after_sequence,
                                                    partition.after_ms, partition.until_ms):
-            yield stream, partition.shard_id, seq, key, arrived, bytes(data)
+            for user_key, user_data in user_records(key, bytes(data)):
+                yield stream, partition.shard_id, seq, user_key, arrived, user_data
 
     def commit(self, end: dict) -> None:
         """Positions live in the query checkpoint; nothing to release."""

@@ -1,4 +1,5 @@
 import collections
+import hashlib
 import json
 import os
 import time
@@ -8,7 +9,7 @@ from pyspark import cloudpickle
 
 import tests.shard_stub as stub
 from landfall.plans.samples import QUERY_LOG_SAMPLE
-from landfall.sources.kinesis import KinesisDataSource, ShardStreamReader, register
+from landfall.sources.kinesis import AGGREGATE_MAGIC, KinesisDataSource, ShardStreamReader, register, user_records
 from landfall.streaming.job import drain, read_output
 from landfall.streaming.spec import LandingSpec
 
@@ -190,3 +191,20 @@ def test_service_client_pages_and_ranges():
     kinds = [k for _, k, _ in fake.iterator_requests]
     assert kinds == ["TRIM_HORIZON", "TRIM_HORIZON", "AFTER_SEQUENCE_NUMBER", "AT_TIMESTAMP",
                      "TRIM_HORIZON", "AT_TIMESTAMP"]
+
+
+def test_packed_records_are_unpacked():
+    """Bytes packed by hand: two keys, and three records of which one is longer than 127 bytes."""
+    def field(number, value):
+        size = bytes([len(value)]) if len(value) < 128 else bytes([len(value) & 127 | 128, len(value) >> 7])
+        return bytes([number << 3 | 2]) + size + value
+
+    def record(key, data):
+        return field(3, bytes([1 << 3, key]) + field(3, data))
+
+    message = field(1, b"k0") + field(1, b"k1") + record(0, b'{"a":1}') + record(1, b"x" * 200) + record(0, b"")
+    packed = AGGREGATE_MAGIC + message + hashlib.md5(message).digest()
+    assert user_records("a", packed) == [("k0", b'{"a":1}'), ("k1", b"x" * 200), ("k0", b"")]
+    # Other records stay as they are, also one that only begins like a packed one.
+    for data in (b'{"a":1}', b"", packed[:-1] + bytes([packed[-1] ^ 1])):
+        assert user_records("a", data) == [("a", data)]
