@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.plans.samples import FLAT_QUERY_LOG_SAMPLE, QUERY_LOG_SAMPLE
-from landfall.plans.tables import JSON_STREAM, read_table, run_paths, stream_table
+from landfall.plans.tables import JSON_STREAM, read_table, run_folder, run_paths, stream_table
 from landfall.sinks.files import read_landed, write_partitioned
-from landfall.sources.positions import after_positions, start_positions
+from landfall.sources.positions import after_positions, end_positions, start_positions, up_to_positions
 from landfall.streaming.job import drain, land_batch, read_output
 from landfall.streaming.spec import LandingSpec
 
@@ -109,12 +109,27 @@ def repartition_output(spark: SparkSession, folder: str) -> DataFrame:
     return _land_stream(spark, folder, "log_records", spec)
 
 
+def land_from_positions(spark: SparkSession, folder: str, spec: LandingSpec, positions: DataFrame) -> DataFrame:
+    """Land the JSON deliveries after the given shard positions; returns the new positions.
+
+    Where each shard's run ends is fixed first, so the positions name exactly what was
+    landed.  They are saved beside the output once it is complete.
+    """
+    planned = run_folder(spark, "planned-positions")
+    end_positions(read_table(spark, folder, "log_records"), positions).write.parquet(planned)
+    ends = spark.read.parquet(planned)
+    pending = after_positions(stream_table(spark, folder, "log_records"), positions)
+    drain(spark, spec, up_to_positions(pending, ends))
+    reached = run_folder(spark, "shard-positions")
+    ends.write.parquet(reached)
+    return spark.read.parquet(reached)
+
+
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Restart the JSON-to-Parquet job from its saved shard positions; land only what is new."""
     spec = _spec(spark, "resumed", "JSON", "PARQUET")
     positions = start_positions(read_table(spark, folder, "lease_checkpoints"), RESUMED_APPLICATION, JSON_STREAM)
-    pending = after_positions(stream_table(spark, folder, "log_records"), positions)
-    drain(spark, spec, pending)
+    land_from_positions(spark, folder, spec, positions)
     return read_output(spark, spec)
 
 

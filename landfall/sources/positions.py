@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.sequence import seq_after
+from landfall.functions.sequence import seq_after, seq_order_key
 
 TRIM_HORIZON = "TRIM_HORIZON"
 LATEST = "LATEST"
@@ -47,6 +47,28 @@ def after_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
                   .drop("_pos_shard", "_pos_checkpoint"))
 
 
+def end_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """``shard_id, checkpoint`` after all of ``records`` is processed from the given positions.
+
+    A shard's checkpoint becomes its last sequence number.  Finished shards stay finished,
+    and a shard without later records keeps its position.
+    """
+    last = records.groupBy("shard_id").agg(F.max(seq_order_key("sequence_number"))["seq"].alias("last"))
+    moved = ~F.coalesce(F.col("checkpoint") == SHARD_END, F.lit(False)) & (
+        F.coalesce(F.col("checkpoint").isin(*MARKERS), F.lit(True)) | seq_after(F.col("last"), F.col("checkpoint")))
+    return (positions.join(last, "shard_id", "full")
+                     .select("shard_id", F.when(F.col("last").isNotNull() & moved, F.col("last"))
+                             .otherwise(F.col("checkpoint")).alias("checkpoint")))
+
+
+def up_to_positions(records: DataFrame, ends: DataFrame) -> DataFrame:
+    """Records that do not lie after the end position of their shard; shards without one give none."""
+    end = ends.select(F.col("shard_id").alias("_end_shard"), F.col("checkpoint").alias("_end_checkpoint"))
+    beyond = ~end["_end_checkpoint"].isin(*MARKERS) & seq_after(records["sequence_number"], end["_end_checkpoint"])
+    within = F.coalesce(~beyond, F.lit(True))
+    return records.join(end, records["shard_id"].eqNullSafe(end["_end_shard"]) & within, "left_semi")
+
+
 def pending_per_lease(leases: DataFrame, records_by_stream: dict[str, DataFrame]) -> DataFrame:
     """For each lease row, how many deliveries of its shard lie after its position.
 

@@ -126,6 +126,18 @@ def test_resume_from_saved_positions(spark):
     assert _landed(landing.resume_after_stop(spark, folder)) == _with_date(expected)
 
 
+def test_second_run_from_saved_positions_lands_nothing(spark, scratch):
+    folder = data_folder("odd")
+    positions = spark.createDataFrame([], "shard_id string, checkpoint string")
+    landed = []
+    for run in ("first", "second"):
+        spec = LandingSpec(application_name=run, input_format="JSON", output_format="PARQUET", sample=QUERY_LOG_SAMPLE,
+                           output_path=f"{scratch}/{run}", checkpoint_path=f"{scratch}/{run}-checkpoint")
+        positions = landing.land_from_positions(spark, folder, spec, positions)
+        landed.append(read_output(spark, spec).count())
+    assert landed == [sum(_parsed(folder, "log_records", rules.QUERY_LOG_FIELDS).values()), 0]
+
+
 def test_partitioned_append_counts(spark):
     folder = data_folder("sf0.001")
     existing = collections.Counter((r["year"], r["month"], r["day"])
