@@ -4,8 +4,9 @@ Each distinct word shingle of a text flips one bit of the text's sketch.  Two sk
 then differ in at most as many bits as the texts have shingles apart, so texts as
 similar as asked for have sketches within a known distance d.  Sketches are cut into
 groups of five words of 64 bits, more than d / 3 groups in all: one group differs in at
-most two bits, so three of its five words are equal.  Texts that share such three words
-are candidates, and their shingles are compared in full.
+most two bits, so three of its five words are equal (more where d leaves fewer bits a
+group).  Texts that share such words are candidates, and their shingles are compared in
+full.
 
 The distance depends on the texts' sizes, so sketches are made and joined per window of
 sizes: one for the sizes of each band and one for pairs on both sides of its start.  Few
@@ -81,7 +82,10 @@ class Windows:
         self.high = (self.starts - 1) * 100 // percent
         # The largest sum of two sizes: on both sides of each start, then within each band.
         both = np.concatenate([self.starts - 1 + self.high, 2 * (self.starts[1:] - 1)])
-        self.groups = both * (100 - percent) // (100 + percent) // (SPARE_WORDS + 1) + 1
+        apart = both * (100 - percent) // (100 + percent)
+        self.groups = apart // (SPARE_WORDS + 1) + 1
+        # In one group at most this many bits differ, and so at most as many words.
+        self.spare = apart // self.groups
 
     def entries(self, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(text, window) of every window in which a text takes part; texts without shingles have none."""
@@ -112,15 +116,18 @@ def signatures(key: np.ndarray, doc: np.ndarray, n_docs: int, windows: Windows,
     at = np.repeat(np.arange(len(of)), groups)
     number = np.arange(len(at)) - np.repeat(np.cumsum(groups) - groups, groups)
     tag = tokens.mixed((window[at].astype(np.uint64) << np.uint64(40)) + (number.astype(np.uint64) << np.uint64(8)))
-    signs = []
-    for i, chosen in enumerate(combinations(range(GROUP_WORDS), GROUP_WORDS - SPARE_WORDS)):
-        sign = tag + np.uint64(i)
-        for column in chosen:
-            sign = tokens.mixed(sign * _WORD[0] + sketch[:, column])
-        signs.append(sign)
-        if first_only:
-            break
-    return np.concatenate(signs), np.tile(of[at], len(signs))
+    signs, owners = [], []
+    for spare in range(SPARE_WORDS + 1):
+        own = np.flatnonzero(windows.spare[window[at]] == spare)
+        for i, chosen in enumerate(combinations(range(GROUP_WORDS), GROUP_WORDS - spare)):
+            sign = tag[own] + np.uint64(i)
+            for column in chosen:
+                sign = tokens.mixed(sign * _WORD[0] + sketch[own, column])
+            signs.append(sign)
+            owners.append(of[at[own]])
+            if first_only:
+                break
+    return np.concatenate(signs), np.concatenate(owners)
 
 
 def _set_keys(key: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
@@ -267,30 +274,39 @@ def verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFr
             .mapInArrow(check, "a long, b long"))
 
 
-def _links(docs: DataFrame, shared: DataFrame, sketches: DataFrame, links: DataFrame | None, partner: str,
-           k: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, shared: DataFrame, sketches: DataFrame, links: DataFrame | None,
+           every_pair: bool, k: int, percent: int) -> DataFrame:
     """Links between nodes that share a signature and that ``links`` leaves apart.
 
-    With the ``min`` or ``max`` node as partner each candidate is held against one other
-    of its signature, which settles whole groups of near copies; ``all`` compares what is
-    still apart pair by pair.
+    Unless ``every_pair`` is set, each candidate is held against the most central text of
+    its signatures, which settles whole groups of near copies; then what is still apart is
+    compared pair by pair.
     """
     grouped = shared.withColumn("component", F.col("node"))
     if links is not None:
         now = components(links).withColumnRenamed("component", "known")
         grouped = shared.join(now, "node", "left").withColumn("component", F.coalesce("known", "node")).drop("known")
-    apart = (grouped.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high"))
-    open_ = saved(grouped.join(apart.select("sign"), "sign"), "open-signatures")
+    # Similar texts share many signatures; those that the same texts share are compared once.
+    members = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"members{i}") for i in range(2)]
+    apart = (grouped.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("n"), *members)
+             .filter("low < high").groupBy("n", "members0", "members1")
+             .agg(F.min("sign").alias("sign"), F.count("*").alias("times")))
+    open_ = saved(grouped.join(apart.select("sign", (F.col("n") * F.col("times")).alias("company")), "sign"),
+                  "open-signatures")
     one = open_.select("sign", F.col("node").alias("a"), F.col("component").alias("component_a"))
     two = open_.select("sign", F.col("node").alias("b"), F.col("component").alias("component_b"))
-    if partner != "all":
-        leader = open_.groupBy("sign").agg(getattr(F, partner)(F.struct("node", "component")).alias("l"))
-        one = leader.select("sign", F.col("l.node").alias("a"), F.col("l.component").alias("component_a"))
-    pairs = (one.join(two, "sign").filter("component_a != component_b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    if partner != "all":  # one candidate each is enough here
-        pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    if not every_pair:
+        # Texts that share signatures with many others are nearest to the origin of their group.
+        central = open_.groupBy("node").agg(F.sum("company").alias("weight"))
+        leader = open_.join(central, "node").groupBy("sign").agg(
+            F.max(F.struct("weight", "node", "component")).alias("l"))
+        one = leader.select("sign", "l.weight", F.col("l.node").alias("a"), F.col("l.component").alias("component_a"))
+    pairs = one.join(two, "sign").filter("component_a != component_b")
+    if not every_pair:  # one candidate each is enough here
+        pairs = pairs.groupBy("b").agg(F.max(F.struct("weight", "a"))["a"].alias("a")).select("a", "b")
+    else:
+        pairs = pairs.filter("a < b").select("a", "b").distinct()
     near = saved(close_enough(pairs, sketches, percent), "close-pairs")
     wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct().join(sketches, "node")
     wanted = saved(wanted.select("node", F.col("id").alias("first")), "wanted-texts")
@@ -316,12 +332,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .select("node", "first.*"), "set-sketches")
     unlinked = docs.withColumn("component", F.lit(None).cast("long"))
     shared = saved(shared_signatures(unlinked, k, percent, first_only=True), "first-signatures")
-    links = _links(docs, shared, sketches, None, "min", k, percent)
+    links = _links(docs, shared, sketches, None, False, k, percent)
     linked = saved(components(links).join(sets.select("node", "id"), "node").groupBy("id")
                    .agg(F.min("component").alias("component")), "linked-documents")
     shared = saved(shared_signatures(docs.join(linked, "id", "left"), k, percent, first_only=False), "shared-signatures")
-    for partner in ("min", "max", "all"):
-        links = links.union(_links(docs, shared, sketches, links, partner, k, percent))
+    for every_pair in (False, True):
+        links = links.union(_links(docs, shared, sketches, links, every_pair, k, percent))
     # An id with several texts ties their sets together.
     tied = saved(sets.groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b"), "tied-sets")
     links = links.union(sets.join(tied.select("id", "a"), "id").select("a", F.col("node").alias("b")))
