@@ -1,14 +1,16 @@
 """Toxicity by multiple-instance learning: documents are labelled, sentences are scored.
 
 A document is toxic when at least one of its sentences is, so its score is the noisy-or
-of its sentences' scores.  Sentence scores are logistic in the words; the weights are
-fitted so that the noisy-or agrees with the documents' labels.  The fitted model then
-names the sentences that made a document toxic.
+of its sentences' scores.  Sentence scores are logistic in the words and in how words
+begin, so that rare forms of an offending word count as well; the weights are fitted so
+that the noisy-or agrees with the documents' labels.  The fitted model then names the
+sentences that made a document toxic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +19,23 @@ from pyspark.sql import functions as F
 
 from landfall.llm import tokens
 
-FEATURES = 1 << 18
+# Words are known by themselves and by their first characters, this many.
+BEGINNINGS = (4, 5, 6, 7, 8)
 # The model is fitted in one task on at most this many labelled documents, chosen by a
 # hash of their ids.
 TRAINING_DOCUMENTS = 10_000
-# Steps that choose the words, under a penalty, and steps that then weigh them without it.
+# Steps that choose the features, under a penalty, and steps that then weigh them without it.
 CHOOSING_STEPS = 100
 WEIGHING_STEPS = 150
 LEARNING_RATE = 0.5
-# A word must stand in this many training documents to get a weight.
-MIN_DOCUMENTS = 8
-SPARSITY = 1e-3
+# A feature gets a weight when toxic documents hold it more often than chance explains, by
+# this many standard deviations.
+MIN_DEVIATIONS = 3
+# In how many training documents a feature must stand, and the penalty on weights.  Each
+# pair is tried on a part of the training documents; the one that misjudges fewest of the
+# rest, one document in VALIDATION, is taken.
+SETTINGS = tuple((documents, sparsity) for documents in (3, 8) for sparsity in (1e-3, 3e-4, 1e-4))
+VALIDATION = 4
 OFFENDING = 0.5
 
 _ENDS = np.zeros(256, bool)
@@ -47,39 +55,90 @@ def sentences(w: tokens.Words) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(new) - 1, w.doc[new]
 
 
-def feature_of(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - 18)).astype(np.int64)
-
-
-def fit(word: np.ndarray, sentence: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights per feature and the bias.
-
-    ``word`` and ``sentence`` run over words, ``doc`` over sentences, ``toxic`` over documents.
-    """
-    weights, bias = np.zeros(FEATURES), -6.0
-    seen = np.unique(doc[sentence] * FEATURES + word) % FEATURES
-    known = np.bincount(seen, minlength=FEATURES) >= MIN_DOCUMENTS
-    keep = known[word]
-    word, sentence = word[keep], sentence[keep]
-    squares, bias_square = np.full(FEATURES, 1e-8), 1e-8
+def features(w: tokens.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words and of their beginnings, and the place of the word each belongs to."""
+    sums = tokens.prefix_sums(w.data)
+    heads = np.flatnonzero((w.data & 0xC0) != 0x80)  # the first byte of each character
+    first = np.searchsorted(heads, w.start)
+    heads = np.append(heads, np.full(max(BEGINNINGS) + 1, len(w.data)))
+    keys, words = [w.key], [np.arange(len(w.key))]
+    for n in BEGINNINGS:
+        end = heads[first + n]
+        longer = np.flatnonzero(end < w.end)
+        keys.append(tokens.range_keys(sums, w.start[longer], end[longer]))
+        words.append(longer)
+    return np.concatenate(keys), np.concatenate(words)
+
+
+class Examples(NamedTuple):
+    """Labelled documents: ``feature`` and ``sentence`` run over features found, ``doc`` over sentences."""
+
+    feature: np.ndarray
+    sentence: np.ndarray
+    doc: np.ndarray
+    toxic: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> Examples:
+        """The chosen documents."""
+        stays = chosen[self.doc]
+        found = stays[self.sentence]
+        return Examples(self.feature[found], (np.cumsum(stays) - 1)[self.sentence[found]],
+                        (np.cumsum(chosen) - 1)[self.doc[stays]], self.toxic[chosen])
+
+    def telling(self, n_features: int, min_documents: int) -> Examples:
+        """Without the features that say nothing about toxicity or stand in too few documents."""
+        seen = np.unique(self.doc[self.sentence] * n_features + self.feature)
+        doc, feature = np.divmod(seen, n_features)
+        n = np.bincount(feature, minlength=n_features)
+        n_toxic = np.bincount(feature[self.toxic[doc]], minlength=n_features)
+        rate = self.toxic.mean()
+        found = ((n >= min_documents) & (n_toxic - n * rate > MIN_DEVIATIONS * np.sqrt(n * rate * (1 - rate))))[self.feature]
+        return self._replace(feature=self.feature[found], sentence=self.sentence[found])
+
+    def scores(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        z = np.bincount(self.sentence, weights[self.feature], len(self.doc)) + bias
+        return 1 - np.exp(np.bincount(self.doc, -np.logaddexp(0, z), len(self.toxic)))
+
+
+def weighed(examples: Examples, n_features: int, sparsity: float) -> tuple[np.ndarray, float]:
+    """Weights per feature and the bias."""
+    feature, sentence, doc, toxic = examples
+    used, feature = np.unique(feature, return_inverse=True)
+    weights, bias = np.zeros(len(used)), -6.0
+    squares, bias_square = np.full(len(used), 1e-8), 1e-8
     for i in range(CHOOSING_STEPS + WEIGHING_STEPS):
-        z = np.bincount(sentence, weights[word], len(doc)) + bias
+        z = np.bincount(sentence, weights[feature], len(doc)) + bias
         p = np.exp(-np.logaddexp(0, -z))
         clean = np.minimum(np.exp(np.bincount(doc, -np.logaddexp(0, z), len(toxic))), 1 - 1e-9)
         pull = np.where(toxic, -clean / (1 - clean), 1.0) / len(toxic)
         slope = p * pull[doc]
-        gradient = np.bincount(word, slope[sentence], FEATURES)
+        gradient = np.bincount(feature, slope[sentence], len(used))
         squares += gradient ** 2
         step = LEARNING_RATE / np.sqrt(squares)
         weights -= step * gradient
-        if i < CHOOSING_STEPS:  # words that explain little are set back to exactly nothing
-            weights = np.sign(weights) * np.maximum(np.abs(weights) - step * SPARSITY, 0)
+        if i < CHOOSING_STEPS:  # features that explain little are set back to exactly nothing
+            weights = np.sign(weights) * np.maximum(np.abs(weights) - step * sparsity, 0)
         if i == CHOOSING_STEPS - 1:
-            keep = weights[word] != 0
-            word, sentence = word[keep], sentence[keep]
+            keep = weights[feature] != 0
+            feature, sentence = feature[keep], sentence[keep]
         bias_square += slope.sum() ** 2
         bias -= LEARNING_RATE * slope.sum() / np.sqrt(bias_square)
-    return weights, float(bias)
+    every = np.zeros(n_features)
+    every[used] = weights
+    return every, float(bias)
+
+
+def fit(examples: Examples, n_features: int) -> tuple[np.ndarray, float]:
+    """Weights per feature and the bias, under the settings that do best on documents set aside."""
+    aside = np.arange(len(examples.toxic)) % VALIDATION == VALIDATION - 1
+    learnt, judged = examples.only(~aside), examples.only(aside)
+
+    def misjudged(setting: tuple[int, float]) -> int:
+        model = weighed(learnt.telling(n_features, setting[0]), n_features, setting[1])
+        return int(((judged.scores(*model) >= OFFENDING) != judged.toxic).sum())
+
+    min_documents, sparsity = min(SETTINGS, key=misjudged)
+    return weighed(examples.telling(n_features, min_documents), n_features, sparsity)
 
 
 def sampled(labels: DataFrame, id_col: str = "doc_id", max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
@@ -89,9 +148,10 @@ def sampled(labels: DataFrame, id_col: str = "doc_id", max_documents: int = TRAI
 
 def fitted(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
            label_col: str = "toxic") -> tuple[np.ndarray, np.ndarray, float]:
-    """Features with a weight, their weights and the bias, from documents labelled 0 or 1.
+    """Keys of features with a weight, in order, their weights and the bias, from documents labelled 0 or 1.
 
-    The documents meet in one task, so pass a bounded number of them (see ``sampled``).  Rows without a label are left out.  Without any toxic or any clean document the model
+    The documents meet in one task, so pass a bounded number of them (see ``sampled``).
+    Rows without a label are left out.  Without any toxic or any clean document the model
     has no weights and scores every text near 0.
     """
     sample = (labelled.filter(F.col(label_col).isNotNull())
@@ -99,27 +159,30 @@ def fitted(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .repartition(1).sortWithinPartitions("id"))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word, sentence, doc, toxic, n_docs, n_sentences = [], [], [], [], 0, 0
+        key, sentence, doc, toxic, n_docs, n_sentences = [], [], [], [], 0, 0
         for batch in batches:
             toxic.append(np.asarray(batch.column(2).to_pylist(), np.int64) == 1)
             for w in tokens.words(batch.column(1), tokens.NOT_ALPHANUMERIC):
                 of_word, of_sentence = sentences(w)
-                word.append(feature_of(w.key))
-                sentence.append(of_word + n_sentences)
+                keys, words = features(w)
+                key.append(keys)
+                sentence.append(of_word[words] + n_sentences)
                 doc.append(of_sentence + n_docs + w.first)
                 n_sentences += len(of_sentence)
             n_docs += len(batch)
         labels = np.concatenate(toxic) if toxic else np.zeros(0, bool)
-        weights, bias = np.zeros(FEATURES), -6.0
-        if word and labels.any() and not labels.all():
-            weights, bias = fit(*map(np.concatenate, (word, sentence, doc)), labels)
-        used = np.flatnonzero(weights)
-        yield pa.RecordBatch.from_pydict({"feature": np.append(used, -1), "weight": np.append(weights[used], bias)})
+        used, weights, bias = np.zeros(0, np.uint64), np.zeros(0), -6.0
+        if key and labels.any() and not labels.all():
+            used, feature = np.unique(np.concatenate(key), return_inverse=True)
+            key.clear()
+            weights, bias = fit(Examples(feature, np.concatenate(sentence), np.concatenate(doc), labels), len(used))
+            used, weights = used[weights != 0], weights[weights != 0]
+        yield pa.RecordBatch.from_pydict({"keys": [used.view(np.int64)], "weights": [weights], "bias": [bias]})
 
-    rows = sample.mapInArrow(train, "feature long, weight double").toPandas()
-    rows = rows.groupby("feature")["weight"].first()
-    bias = float(rows.pop(-1)) if -1 in rows.index else -6.0
-    return rows.index.to_numpy(np.int64), rows.to_numpy(float), bias
+    model = sample.mapInArrow(train, "keys array<long>, weights array<double>, bias double").first()
+    if model is None:
+        return np.zeros(0, np.uint64), np.zeros(0), -6.0
+    return np.array(model["keys"], np.int64).view(np.uint64), np.array(model["weights"], float), model["bias"]
 
 
 def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], id_col: str = "doc_id",
@@ -133,13 +196,16 @@ def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]
     schema = pa.schema([("id", pa.int64()), ("score", pa.float64()), ("sentences", pa.list_(pa.string()))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.zeros(FEATURES)
-        weights[used] = values
         for batch in batches:
             scores, found = np.zeros(len(batch)), [[] for _ in range(len(batch))]
             for w in tokens.words(batch.column(1), tokens.NOT_ALPHANUMERIC):
                 of_word, of_sentence = sentences(w)
-                z = np.bincount(of_word, weights[feature_of(w.key)], len(of_sentence)) + bias
+                z = np.full(len(of_sentence), bias)
+                if len(used):
+                    keys, words = features(w)
+                    at = np.minimum(np.searchsorted(used, keys), len(used) - 1)
+                    known = np.flatnonzero(used[at] == keys)
+                    z += np.bincount(of_word[words[known]], values[at[known]], len(of_sentence))
                 clean = np.exp(np.bincount(of_sentence, -np.logaddexp(0, z), w.n_docs))
                 scores[w.first:w.first + w.n_docs] = 1 - clean
                 for s in np.flatnonzero(z > np.log(offending / (1 - offending))):
