@@ -15,35 +15,56 @@ from landfall.llm.queries import tokenizer_path
 from landfall.plans.tables import read_table
 
 
+# Ids may be missing or repeated, so decisions name rows by a key of their own.  The first
+# stage writes it beside its input and the stages that drop documents pass it on.
+ROW = "pipeline_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a unique, stored key for each row."""
+    if ROW in docs.columns:
+        return docs
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among the dropped ones.
+    """The documents whose row is not among the dropped ones.
 
-    Only the dropped ids are joined, so texts stay where they are while that list is small
-    enough for Spark to broadcast.  A row without an id cannot be named by a decision and
-    stays.
+    Only the dropped keys are joined, so texts stay where they are while that list is small
+    enough for Spark to broadcast.
     """
-    dropped = saved(dropped.select(F.col("doc_id").alias("dropped")).distinct(), "dropped-documents")
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    dropped = saved(dropped.select(F.col(ROW).alias("dropped")), "dropped-documents")
+    return docs.join(dropped, F.col(ROW) == F.col("dropped"), "left_anti")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that read like language."""
-    return _without(docs, divergence.quality_verdicts(docs).filter("not kept"))
+    docs = _keyed(docs)
+    return _without(docs, divergence.quality_verdicts(docs, id_col=ROW).filter("not kept"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group with equal texts."""
-    return _without(docs, block_names.exact_duplicates(docs).filter("not kept"))
+    """One document of each group with equal texts, the one with the largest id."""
+    docs = _keyed(docs)
+    named = docs.select(F.struct("doc_id", ROW).alias("name"), "text")
+    copies = block_names.exact_duplicates(named, id_col="name").filter("not kept")
+    return _without(docs, copies.select(f"name.{ROW}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group linked by similar texts, the one with the smallest id."""
-    return _without(docs, parity_join.near_duplicates(docs).filter("doc_id != component_id"))
+    docs = _keyed(docs)
+    groups = parity_join.near_duplicates(docs, id_col=ROW).select(F.col(ROW).alias("member"), "component_id")
+    members = saved(groups.join(docs.select("doc_id", ROW), F.col("member") == F.col(ROW)), "group-members")
+    # A row without an id only stays where no row of its group has one.
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    return _without(docs, members.join(first.select(F.col(f"first.{ROW}").alias("stays")),
+                                       F.col(ROW) == F.col("stays"), "left_anti"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in training order, each as often as the mix takes it."""
-    return curriculum.mixed(docs)
+    return curriculum.mixed(docs.drop(ROW))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
