@@ -1,10 +1,10 @@
 """Block page addresses by mined association rules and by given host rules.
 
 Addresses are split into tokens: the labels of the host and the words of the path.
-Frequent-pattern growth over labelled addresses finds token sets that mostly occur in
-addresses labelled as bad.  Rules are pruned by support and confidence, and every
-address is matched through an inverted index: a rule is only tried on addresses that
-hold its first token.
+Frequent-pattern growth over the addresses labelled as bad finds the token sets that a
+fixed number of them share, however many addresses there are.  How sure such a set is
+follows from counting the other labelled addresses that hold it.  Addresses are matched
+through an inverted index: a rule is only tried on addresses that hold its first token.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.common import saved
 
-BAD = "label:bad"
-MIN_SUPPORT = 0.0005
+# Bad addresses that must share a rule's tokens.
 MIN_ROWS = 30
 MIN_CONFIDENCE = 0.6
 
@@ -41,36 +40,54 @@ def url_tokens(url: Column) -> Column:
     return F.filter(F.array_distinct(F.concat(labels, words)), lambda t: ~t.isin("host:", "path:"))
 
 
-def mined_rules(labelled: DataFrame, url_col: str = "url", bad_col: str = "bad", min_support: float = MIN_SUPPORT,
-                min_rows: int = MIN_ROWS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def _holding(addresses: DataFrame, sets: DataFrame) -> DataFrame:
+    """``rule`` and ``n_clean``, the addresses (``items``) that hold all ``tokens`` of each set, where there are any."""
+    known = sets.select(F.explode("tokens").alias("token")).distinct()
+    # Only tokens of some set matter; addresses that are equal in them are matched once.
+    held = (addresses.withColumn("address", F.monotonically_increasing_id())
+            .select("address", F.explode("items").alias("token")).join(known, "token")
+            .groupBy("address").agg(F.array_sort(F.collect_list("token")).alias("held"))
+            .groupBy("held").agg(F.count("*").alias("n")))
+    return (saved(held, "clean-urls").select("held", "n", F.explode("held").alias("first"))
+            .join(sets.select("rule", "first", "tokens"), "first")
+            .filter(F.size(F.array_except("tokens", "held")) == 0)
+            .groupBy("rule").agg(F.sum("n").alias("n_clean")))
+
+
+def mined_rules(labelled: DataFrame, url_col: str = "url", bad_col: str = "bad", min_rows: int = MIN_ROWS,
+                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token sets whose addresses are mostly bad: ``tokens``, ``first``, ``confidence``, ``n_rows``.
 
-    ``first`` is the rarest token, under which the rule is indexed.  A rule is dropped
-    when a part of its tokens already gives a rule at least as sure.  Addresses without a
-    label are left out.
+    At least ``min_rows`` bad addresses hold a rule's tokens; ``n_rows`` counts all labelled
+    ones that do.  ``first`` is the token that the fewest bad addresses hold, under which
+    the rule is indexed.  A rule is dropped when a part of its tokens already gives a rule
+    at least as sure.  Addresses without a label are left out.
     """
-    label = F.when(F.col(bad_col), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
     baskets = saved(labelled.filter(F.col(bad_col).isNotNull())
-                    .select(F.concat(url_tokens(F.col(url_col)), label).alias("items")), "labelled-urls")
-    n = baskets.count()
-    support = max(min_support, min_rows / max(n, 1))
-    empty = baskets.sparkSession.createDataFrame([], "tokens array<string>, first string, confidence double, n_rows long")
-    if support > 1:
-        return empty
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    found = saved(model.associationRules.filter(F.col("consequent") == F.array(F.lit(BAD)))
-                  .select(F.array_sort("antecedent").alias("tokens"), "confidence",
-                          F.round(F.col("support") * n / F.col("confidence")).cast("long").alias("n_rows"))
-                  .withColumn("rule", F.monotonically_increasing_id()), "url-rules")
-    counts = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    first = (found.select("rule", F.explode("tokens").alias("token")).join(counts, "token")
+                    .select(url_tokens(F.col(url_col)).alias("items"), F.col(bad_col).alias("bad")), "labelled-urls")
+    bad = baskets.filter("bad").select("items")
+    n = bad.count()
+    if n < min_rows:
+        return baskets.sparkSession.createDataFrame(
+            [], "tokens array<string>, first string, confidence double, n_rows long")
+    # Half a row less, so that rounding never asks for one more.
+    model = FPGrowth(itemsCol="items", minSupport=max(min_rows - 0.5, 0) / n).fit(bad)
+    sets = saved(model.freqItemsets.select(F.array_sort("items").alias("tokens"), F.col("freq").alias("n_bad"))
+                 .withColumn("rule", F.monotonically_increasing_id()), "url-token-sets")
+    counts = sets.filter(F.size("tokens") == 1).select(F.col("tokens")[0].alias("token"), F.col("n_bad").alias("freq"))
+    first = (sets.select("rule", F.explode("tokens").alias("token")).join(counts, "token")
              .groupBy("rule").agg(F.min_by("token", F.struct("freq", "token")).alias("first")))
+    sets = saved(sets.join(first, "rule"), "indexed-token-sets")
+    n_rows = F.col("n_bad") + F.coalesce("n_clean", F.lit(0))
+    found = saved(sets.join(_holding(baskets.filter("not bad"), sets), "rule", "left")
+                  .select("rule", "tokens", "first", (F.col("n_bad") / n_rows).alias("confidence"), n_rows.alias("n_rows"))
+                  .filter(F.col("confidence") >= min_confidence), "url-rules")
     part = found.select(F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"))
     # Every part that misses one token is looked up; parts of parts are rules in their turn.
     parts = found.filter(F.size("tokens") > 1).select("rule", "confidence", F.explode(F.transform(
         "tokens", lambda t: F.array_remove("tokens", t))).alias("part"))
     covered = parts.join(part, "part").filter("part_confidence >= confidence").select("rule").distinct()
-    return saved(found.join(first, "rule").join(covered, "rule", "left_anti")
+    return saved(found.join(covered, "rule", "left_anti")
                  .select("tokens", "first", "confidence", "n_rows"), "pruned-url-rules")
 
 
