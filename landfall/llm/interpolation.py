@@ -4,13 +4,11 @@ The model starts from smoothed word frequencies.  Each higher order mixes in the
 maximum-likelihood estimate of the next word given the one or two before it.  How much
 weight the estimate gets depends on how often its context was seen: contexts are put in
 buckets by frequency, and each bucket's weight is learned by expectation-maximisation
-on counts of a part of the corpus that is deleted from the estimates meanwhile.
+on a part of the corpus that is deleted from the estimates meanwhile.
 
-Words that make up less than a set share of the corpus stand together as one class in
-higher orders, and a class's probability is split among its words as in the order
-below.  That bounds the tables by construction: at most 1/share words exceed a share.
-Counts of single words have no such bound; they stay distributed, and texts meet them
-in a shuffle of packed words.
+Every word, pair and triple of the corpus is counted.  The counts have no bound, so they
+stay distributed: chunks of texts send each distinct sequence once to the group that
+counts it, and get the corpus's count back.  Only the weights of the buckets are gathered.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,19 +26,28 @@ from landfall.llm import tokens
 from landfall.llm.common import saved
 
 SMOOTHING = 0.1
-# The least share of all tokens for a word to stand by itself: in the table of common
-# words, after one word, and after two words.  Tables have at most a million entries.
-COMMON_SHARE, PAIR_SHARE, TRIPLE_SHARE = 1e-6, 1e-3, 1e-2
 EM_STEPS = 30
-# Rare words are looked up in groups of about this many.
-GROUP_WORDS = 2_000_000
+# Sequences are counted in groups of about this many, and in this many groups at least.
+GROUP_SEQUENCES, MIN_GROUPS = 4_000_000, 64
+# While weights are learned, ratios of probabilities are told apart by this part of a power of two.
+RATIO_STEPS = 64
 END = np.uint64(0x5D0C0E4D5D0C0E4D)
+_PAIR, _TRIPLE = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 
-# Packed rows: the rare words of a text that fall to one group, what that group found for
-# them, and what is known of the text from the start.  Texts are numbered within a chunk.
-_RUN = np.dtype([("text", "<i4"), ("words", "<i4"), ("learn", "i1")])
-_FOUND = np.dtype([("text", "<i4"), ("known", "<i4"), ("score", "<f8")])
-_TEXT = np.dtype([("id", "<i8"), ("has_id", "i1"), ("tokens", "<i8"), ("known", "<i8"), ("score", "<f8"), ("gain", "<f8")])
+HELD_OUT, KEPT, DELETED = 0, 1, 2
+_TEXT = np.dtype([("id", "<i8"), ("has_id", "i1"), ("part", "i1"), ("bytes", "<i8"), ("tokens", "<i8")])
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    """Whole numbers of 64 bits, compressed; their first bytes stand together, as those are mostly 0."""
+    planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _restored(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], decompressed_size=8 * n, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, n).T).view("<i8")[:, 0]
 
 
 def _sequence(w: tokens.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -65,137 +71,173 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-class Model(NamedTuple):
-    """Common words with their counts, most frequent first, and the factors of higher orders."""
+def _starts(doc: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], doc[1:] != doc[:-1]])
 
-    n_tokens: int
-    n_words: int
-    keys: np.ndarray
-    counts: np.ndarray
-    n_pair: int
-    n_triple: int
-    pair_factor: np.ndarray = np.ones((1, 1))
-    triple_share: np.ndarray = np.ones((1, 1))
-    triple_estimate: np.ndarray = np.ones((1, 1, 1))
-    triple_weight: np.ndarray = np.zeros((1, 1))
 
-    def probability(self, counts: np.ndarray) -> np.ndarray:
-        return (counts + SMOOTHING) / (self.n_tokens + SMOOTHING * (self.n_words + 1))
+def _before(values: np.ndarray, starts: np.ndarray, at_start: int | np.uint64) -> np.ndarray:
+    """The value of the token before each token."""
+    return np.where(starts, at_start, np.roll(values, 1))
 
-    def places(self, keys: np.ndarray) -> np.ndarray:
-        """1 + the rank of each common word, 0 for others."""
-        if not len(self.keys):
-            return np.zeros(len(keys), np.int64)
-        order = np.argsort(self.keys)
-        at = order[np.minimum(np.searchsorted(self.keys, keys, sorter=order), len(order) - 1)]
-        return np.where(self.keys[at] == keys, at + 1, 0)
 
+def _sequences(texts: np.ndarray, packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the words, pairs and triples that end at each token of a chunk, and the text of each token.
 
-def _contexts(model: Model, place: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the word before and the word before that; a text is preceded by ends."""
-    end = int(model.places(np.array([END]))[0])
-    one = np.concatenate([[end], place[:-1]])
-    after_end = np.concatenate([[True], keys[:-1] == END])
-    two = np.where(after_end, end, np.concatenate([[end], one[:-1]]))
-    return one, two
-
+    A text's first token ends a pair with the end before it, but no triple.  Keys come as
+    the distinct ones and the place of each among them: words, pairs, then triples.
+    """
+    offsets = np.concatenate([[0], np.cumsum(texts["bytes"])]).astype(np.int64)
+    data = pa.decompress(packed, decompressed_size=int(offsets[-1]), codec="zstd", asbytes=True) if offsets[-1] else b""
+    column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    word, doc = _sequence(next(tokens.words(column, chunk_bytes=len(data) + 1)))
+    starts = _starts(doc)
+    pair = tokens.mixed(_before(word, starts, END) * _PAIR + word)
+    triple = tokens.mixed(_before(pair, starts, END) * _TRIPLE + word)[~starts]
+    keys, place = np.unique(np.concatenate([word, pair, triple]), return_inverse=True)
+    return keys, place, doc
 
-def _within(place: np.ndarray, n: int) -> np.ndarray:
-    return np.where(place <= n, place, 0)
 
+def _grouped(keys: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The group of each key, and the keys' order by group."""
+    group = (keys % np.uint64(groups)).astype(np.int64)
+    return group, np.argsort(group, kind="stable")
 
-def _sequences_counted(texts: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Counts of word pairs and triples, in the kept part and in the deleted part (``deleted``)."""
-    pairs, triples = (model.n_pair + 1) ** 2, (model.n_triple + 1) ** 3
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((2, pairs + triples), np.int64)
+def chunks_of(rows: DataFrame) -> DataFrame:
+    """Texts (``doc_id``, ``text``, ``part``) packed into chunks: what is known of them, and their bytes."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            deleted = np.asarray(batch.column(1).to_pylist(), bool)
-            for w in tokens.words(batch.column(0)):
-                keys, doc = _sequence(w)
-                place = model.places(keys)
-                one, two = _contexts(model, place, keys)
-                pair = _within(one, model.n_pair) * (model.n_pair + 1) + _within(place, model.n_pair)
-                a, b, c = (_within(x, model.n_triple) for x in (two, one, place))
-                triple = pairs + (a * (model.n_triple + 1) + b) * (model.n_triple + 1) + c
-                part = deleted[w.first:w.first + w.n_docs][doc]
-                for i in (0, 1):
-                    for cell in (pair[part == i], triple[part == i]):
-                        np.add.at(found[i], cell, 1)
-        cells = np.flatnonzero(found.any(axis=0))
-        yield pa.RecordBatch.from_pydict({"cell": cells, "kept": found[0][cells], "deleted": found[1][cells]})
-
-    table = (texts.select("text", "deleted").mapInArrow(count, "cell long, kept long, deleted long")
-             .groupBy("cell").agg(F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted")).toArrow())
-    out = np.zeros((2, pairs + triples))
-    out[:, table["cell"].to_numpy()] = [table["kept"].to_numpy(), table["deleted"].to_numpy()]
-    square, cube = (model.n_pair + 1,) * 2, (model.n_triple + 1,) * 3
-    return (out[0, :pairs].reshape(square), out[1, :pairs].reshape(square),
-            out[0, pairs:].reshape(cube), out[1, pairs:].reshape(cube))
-
-
-def mixture_weights(kept: np.ndarray, deleted: np.ndarray, below: np.ndarray) -> np.ndarray:
-    """The weight of the maximum-likelihood estimate in each context (last axis: next word).
-
-    Contexts share a weight when their counts in the kept part have the same power of
-    two.  ``below`` is the probability of the next word in the order below.
+            row, ids, part = batch.column(0).to_numpy(), batch.column(1), batch.column(2).to_numpy()
+            for first, offsets, data in tokens.text_chunks(batch.column(3)):
+                here = slice(first, first + len(offsets) - 1)
+                texts = np.zeros(len(offsets) - 1, _TEXT)
+                texts["id"] = ids[here].fill_null(0).to_numpy()
+                texts["has_id"] = ids[here].is_valid().to_numpy(zero_copy_only=False)
+                texts["part"], texts["bytes"] = part[here], np.diff(offsets)
+                yield pa.RecordBatch.from_pydict({"chunk": row[first:first + 1], "texts": pa.array([texts.tobytes()], pa.binary()),
+                                                  "data": pa.array([pa.compress(data.tobytes(), codec="zstd", asbytes=True)], pa.binary())})
+
+    return (rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "part", "text")
+            .mapInArrow(pack, "chunk long, texts binary, data binary"))
+
+
+def sequence_counts(chunks: DataFrame, groups: int) -> DataFrame:
+    """For each chunk its ``texts`` and how often the corpus has the sequences that end at each token.
+
+    ``counts`` holds the counts of words, then of pairs, then of triples, in all texts that
+    are learnt from; ``kept`` holds those without the deleted part, for deleted texts only.
     """
-    seen = kept.sum(axis=-1)
-    bucket = np.where(seen > 0, np.log2(np.maximum(seen, 1)).astype(int) + 1, 0)
-    ratio = kept / np.maximum(seen, 1)[..., None] / np.maximum(below, 1e-300)
-    weight = np.full(bucket.max() + 1, 0.5)
-    weight[0] = 0.0  # nothing was seen after these contexts
-    total = np.bincount(bucket.ravel(), deleted.sum(axis=-1).ravel(), len(weight))
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, texts, data in zip(*(c.to_pylist() for c in batch.columns)):
+                texts = np.frombuffer(texts, _TEXT)
+                keys, place, doc = _sequences(texts, data)
+                part = texts["part"][doc]
+                part = np.concatenate([part, part, part[~_starts(doc)]])
+                n = np.stack([np.bincount(place[part == p], minlength=len(keys)) for p in (KEPT, DELETED)])
+                group, order = _grouped(keys, groups)
+                # A group holds few enough keys to tell them apart by 48 bits; in order, steps between them are small.
+                short = (keys >> np.uint64(16)).astype(np.int64)
+                present, first = np.unique(group[order], return_index=True)
+                cuts = list(zip(first, np.append(first[1:], len(keys))))
+                yield pa.RecordBatch.from_pydict({
+                    "group": pa.array(present, pa.int32()), "chunk": pa.array([chunk] * len(present), pa.int64()),
+                    "keys": pa.array([_squeezed(np.diff(short[order[a:b]], prepend=0)) for a, b in cuts], pa.binary()),
+                    "n": pa.array([_squeezed(n[:, order[a:b]].ravel()) for a, b in cuts], pa.binary())})
+
+    def count(table: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_restored(k)) for k in table["keys"].to_pylist()]
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        n = np.concatenate([_restored(x).reshape(2, -1) for x in table["n"].to_pylist()], axis=1)
+        total = np.stack([np.bincount(place, x) for x in n]).astype(np.int64)
+        ends = np.cumsum([len(k) for k in keys])
+        found = [_squeezed(total[:, place[a:b]].ravel()) for a, b in zip(np.append(0, ends[:-1]), ends)]
+        return pa.table({"chunk": table["chunk"], "group": table["group"], "found": pa.array(found, pa.binary())})
+
+    def receive(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        texts = np.frombuffer(chunk["texts"][0].as_py(), _TEXT).copy()
+        keys, place, doc = _sequences(texts, chunk["data"][0].as_py())
+        total = np.zeros((2, len(keys)), np.int64)
+        total[:, _grouped(keys, groups)[1]] = np.concatenate(
+            [_restored(x).reshape(2, -1) for x in found.sort_by("group")["found"].to_pylist()], axis=1)
+        texts["tokens"] = np.bincount(doc, minlength=len(texts))
+        n, starts = len(doc), _starts(doc)
+        counts = np.zeros((2, 3, n), np.int64)
+        counts[:, :2] = total[:, place[:2 * n]].reshape(2, 2, n)
+        counts[:, 2, ~starts] = total[:, place[2 * n:]]
+        kept = counts[0][:, texts["part"][doc] == DELETED]
+        return pa.table({"texts": pa.array([texts.tobytes()], pa.binary()),
+                         "counts": pa.array([_squeezed(counts.sum(axis=0).ravel())], pa.binary()),
+                         "kept": pa.array([_squeezed(kept.ravel())], pa.binary())})
+
+    found = (chunks.mapInArrow(send, "group int, chunk long, keys binary, n binary")
+             .groupBy("group").applyInArrow(count, "chunk long, group int, found binary"))
+    return (chunks.groupBy("chunk").cogroup(found.groupBy("chunk"))
+            .applyInArrow(receive, "texts binary, counts binary, kept binary"))
+
+
+class Model(NamedTuple):
+    """Sizes of the corpus that is learnt from, and the weight of each bucket after one and two words."""
+
+    n_texts: int
+    n_tokens: int
+    n_words: int
+    weights: tuple[np.ndarray, ...] = ()
+
+    def orders(self, counts: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each higher order the bucket of every token's context, the estimate's ratio to the
+        probability in the order below, and that probability."""
+        below = self.probability(counts[0])
+        for order in (1, 2):
+            # Every word but an end is followed by one token, so a context's count is that of its words.
+            seen = _before(counts[order - 1], starts, self.n_texts if order == 1 else 0)
+            bucket = np.where(seen > 0, np.log2(np.maximum(seen, 1)).astype(int) + 1, 0)
+            ratio = counts[order] / np.maximum(seen, 1) / below
+            yield bucket, ratio, below
+            if len(self.weights) < order:
+                return
+            weight = self.weights[order - 1][bucket]
+            below = below * (weight * ratio + 1 - weight)
+        yield bucket, ratio, below
+
+    def probability(self, counts: np.ndarray) -> np.ndarray:
+        return (counts + SMOOTHING) / (self.n_tokens + SMOOTHING * (self.n_words + 1))
+
+
+def mixture_weights(bucket: np.ndarray, ratio: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The weight of the estimate in each of 64 buckets, from ``n`` deleted tokens with each ratio."""
+    weight = np.full(64, 0.5)
+    total = np.bincount(bucket, n, 64)
     for _ in range(EM_STEPS):
-        w = weight[bucket][..., None]
-        ours = w * ratio / np.maximum(w * ratio + 1 - w, 1e-300)
-        gained = np.bincount(bucket.ravel(), (deleted * ours).sum(axis=-1).ravel(), len(weight))
-        weight = np.where(total > 0, np.minimum(gained / np.maximum(total, 1), 0.999), weight)
+        w = weight[bucket]
+        ours = np.bincount(bucket, n * w * ratio / (w * ratio + 1 - w), 64)
+        weight = np.where(total > 0, np.minimum(ours / np.maximum(total, 1), 0.999), weight)
+    # Nothing was seen after contexts of the first bucket; others without a token to learn from
+    # take the weight of the next rarer contexts.
     weight[0] = 0.0
-    return weight[bucket]
-
-
-def _classes(p: np.ndarray) -> np.ndarray:
-    """Put what is left to the class of other words before the probabilities of single words."""
-    return np.concatenate([np.maximum(1 - p.sum(axis=-1, keepdims=True), 1e-12), p], axis=-1)
-
-
-def fitted(texts: DataFrame) -> Model:
-    """Fit the model to texts (``text``), of which some are ``deleted`` while weights are learned."""
-    counts = saved(word_counts(texts), "word-counts")
-    n_words, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    common = counts.filter(F.col("n") >= COMMON_SHARE * max(n_tokens, 1)).toArrow().to_pandas()
-    common = common.sort_values(["n", "key"], ascending=[False, True])
-    n = common["n"].to_numpy(np.int64)
-    model = Model(n_tokens, n_words, common["key"].to_numpy(np.int64).view(np.uint64), n,
-                  int((n >= PAIR_SHARE * n_tokens).sum()), min(int((n >= TRIPLE_SHARE * n_tokens).sum()), 100))
-    if not n_tokens:
-        return model
-    pairs, pairs_deleted, triples, triples_deleted = _sequences_counted(texts, model)
-    single = _classes(model.probability(n[:model.n_pair]))
-    weight = mixture_weights(pairs, pairs_deleted, single)[:, None]
-    pairs = pairs + pairs_deleted
-    estimate = pairs / np.maximum(pairs.sum(axis=-1, keepdims=True), 1)
-    pair_factor = weight * estimate / single + 1 - weight
-    # The probability, after one word, of the fewer words that stand alone after two.
-    share = _classes((single * pair_factor)[:, 1:model.n_triple + 1])
-    after = share[:model.n_triple + 1]
-    triple_weight = mixture_weights(triples, triples_deleted, np.broadcast_to(after, triples.shape))
-    triples = triples + triples_deleted
-    return model._replace(
-        pair_factor=pair_factor, triple_share=share, triple_weight=triple_weight,
-        triple_estimate=triples / np.maximum(triples.sum(axis=-1, keepdims=True), 1))
-
-
-def _gain(model: Model, place: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """How many powers of ten likelier each token is after the words before it than by itself."""
-    one, two = _contexts(model, place, keys)
-    before = _within(one, model.n_pair)
-    a, b, c = (_within(x, model.n_triple) for x in (two, one, place))
-    weight = model.triple_weight[a, b]
-    third = weight * model.triple_estimate[a, b, c] / model.triple_share[before, c] + 1 - weight
-    return np.log10(model.pair_factor[before, _within(place, model.n_pair)]) + np.log10(third)
+    for i in range(1, 64):
+        if not total[i]:
+            weight[i] = weight[i - 1]
+    return weight
+
+
+def _ratios(counted: DataFrame, model: Model) -> DataFrame:
+    """How many deleted tokens have which ratio (``step``) in which bucket, in the first order without weights."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts, kept in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                texts = np.frombuffer(texts, _TEXT)
+                sizes = texts["tokens"][texts["part"] == DELETED]
+                if not len(sizes):
+                    continue
+                starts = _starts(np.repeat(np.arange(len(sizes)), sizes))
+                bucket, ratio, _ = list(model.orders(_restored(kept).reshape(3, -1), starts))[-1]
+                step = np.round(np.log2(np.maximum(ratio, 2.0 ** -200)) * RATIO_STEPS).astype(np.int64)
+                cells, n = np.unique(np.stack([bucket, step]), axis=1, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"bucket": cells[0], "step": cells[1], "n": n})
+
+    return (counted.select("texts", "kept").mapInArrow(measure, "bucket long, step long, n long")
+            .groupBy("bucket", "step").agg(F.sum("n").alias("n")))
 
 
 def language_model_scores(docs: DataFrame, held_out: Column, deleted: Column, id_col: str = "doc_id",
@@ -211,84 +253,44 @@ def language_model_scores(docs: DataFrame, held_out: Column, deleted: Column, id
     end token.  Rows are scored one by one, also where they repeat an id.  Without any
     document to learn from, all tokens are unknown and equally likely.
     """
+    # A row whose id is null is neither held out nor learnt from.
+    part = F.when(~held_out, F.when(deleted, DELETED).otherwise(KEPT)).otherwise(HELD_OUT)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                       held_out.alias("held_out"), deleted.alias("deleted"))
-    model = fitted(rows.filter(~F.col("held_out")).select("text", "deleted"))
-    n_all = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(1, math.ceil(n_all / 8 / GROUP_WORDS))
-    known = model.probability(model.counts.astype(float))
-    common_score = np.concatenate([[0.0], np.log10(known)])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                       part.alias("part"))
+    n_bytes, n_texts, n_kept = rows.agg(F.sum(F.octet_length("text")), F.count_if(F.col("part") != HELD_OUT),
+                                        F.count_if(F.col("part") == KEPT)).first()
+    n_words, n_tokens = word_counts(rows.filter(F.col("part") != HELD_OUT)).agg(
+        F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    groups = max(MIN_GROUPS, math.ceil(3 * (n_bytes or 0) / 8 / GROUP_SEQUENCES))
+    counted = saved(sequence_counts(saved(chunks_of(rows), "text-chunks"), groups), "sequence-counts")
+
+    def deleted_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, ids = batch.column(0).to_numpy(), batch.column(1)
-            learn = ~np.asarray(batch.column(3).to_pylist(), bool)
-            for w in tokens.words(batch.column(2)):
-                keys, doc = _sequence(w)
-                place, here = model.places(keys), slice(w.first, w.first + w.n_docs)
-                texts = np.zeros(w.n_docs, _TEXT)
-                texts["id"] = ids[here].fill_null(0).to_numpy()
-                texts["has_id"] = ids[here].is_valid().to_numpy(zero_copy_only=False)
-                texts["tokens"] = np.bincount(doc, minlength=w.n_docs)
-                texts["known"] = np.bincount(doc, place > 0, w.n_docs)
-                texts["score"] = np.bincount(doc, common_score[place], w.n_docs)
-                texts["gain"] = np.bincount(doc, _gain(model, place, keys), w.n_docs)
-                rare, of = keys[place == 0], doc[place == 0]
-                group = (rare % np.uint64(groups)).astype(np.int64)
-                order = np.argsort(group, kind="stable")
-                rare, of, group = rare[order], of[order], group[order]
-                present, starts = np.unique(group, return_index=True)
-                runs, words = [None], [None]
-                for a, b in zip(starts, np.append(starts[1:], len(group))):
-                    own, sizes = np.unique(of[a:b], return_counts=True)
-                    run = np.empty(len(own), _RUN)
-                    run["text"], run["words"], run["learn"] = own, sizes, learn[here][own]
-                    runs.append(run.tobytes())
-                    words.append(rare[a:b].tobytes())
-                chunk = int(row[w.first])
+            yield pa.RecordBatch.from_pydict({"n": [len(_restored(kept)) // 3 for kept in batch.column(0).to_pylist()]})
+
+    n_deleted = counted.select("kept").mapInArrow(deleted_tokens, "n long").agg(F.sum("n")).first()[0] or 0
+    learning = Model(n_kept, n_tokens - n_deleted, n_words)
+    for _ in range(2):
+        found = _ratios(counted, learning).toPandas()
+        weights = mixture_weights(found["bucket"].to_numpy(np.int64), 2.0 ** (found["step"].to_numpy(float) / RATIO_STEPS),
+                                  found["n"].to_numpy(float))
+        learning = learning._replace(weights=(*learning.weights, weights))
+    model = Model(n_texts, n_tokens, n_words, learning.weights)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                texts, counts = np.frombuffer(texts, _TEXT), _restored(counts).reshape(3, -1)
+                doc = np.repeat(np.arange(len(texts)), texts["tokens"])
+                *_, (_, _, whole) = model.orders(counts, _starts(doc))
                 yield pa.RecordBatch.from_pydict({
-                    "group": pa.array([chunk % groups, *present], pa.int32()),
-                    "chunk": pa.array([chunk] * len(runs), pa.int64()),
-                    "texts": pa.array([texts.tobytes()] + [None] * len(present), pa.binary()),
-                    "runs": pa.array(runs, pa.binary()), "words": pa.array(words, pa.binary())})
-
-    def look_up(table: pa.Table) -> pa.Table:
-        whole = table.filter(pa.compute.is_valid(table["texts"])).select(["chunk", "texts"])
-        whole = whole.append_column("found", pa.nulls(len(whole), pa.binary()))
-        packed = table.filter(pa.compute.is_valid(table["words"]))
-        if not len(packed):
-            return whole
-        runs = [np.frombuffer(r, _RUN) for r in packed["runs"].to_pylist()]
-        every = np.concatenate(runs)
-        keys = np.frombuffer(b"".join(packed["words"].to_pylist()), np.uint64)
-        _, word = np.unique(keys, return_inverse=True)
-        counts = np.bincount(word, np.repeat(every["learn"], every["words"]))
-        first = np.cumsum(every["words"]) - every["words"]
-        found = np.empty(len(every), _FOUND)
-        found["text"] = every["text"]
-        found["known"] = np.add.reduceat((counts[word] > 0).astype(np.int64), first)
-        found["score"] = np.add.reduceat(np.log10(model.probability(counts))[word], first)
-        parts = np.split(found, np.cumsum([len(r) for r in runs])[:-1])
-        return pa.concat_tables([whole, pa.table({
-            "chunk": packed["chunk"], "texts": pa.nulls(len(packed), pa.binary()),
-            "found": pa.array([p.tobytes() for p in parts], pa.binary())})])
-
-    def unpack(table: pa.Table) -> pa.Table:
-        texts = np.frombuffer(b"".join(t for t in table["texts"].to_pylist() if t is not None), _TEXT)
-        found = np.frombuffer(b"".join(f for f in table["found"].to_pylist() if f is not None), _FOUND)
-        n = len(texts)
-        base = texts["score"] + np.bincount(found["text"], found["score"], n)
-        return pa.table({
-            id_col: pa.array(texts["id"], mask=texts["has_id"] == 0), "n_tokens": texts["tokens"],
-            "n_known": texts["known"] + np.bincount(found["text"], found["known"], n).astype(np.int64),
-            "base_score": base, "score": base + texts["gain"]})
-
-    # Rows of a chunk's texts stay packed on the way to the counts and back.
-    scored = (rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "held_out")
-              .mapInArrow(pack, "group int, chunk long, texts binary, runs binary, words binary")
-              .groupBy("group").applyInArrow(look_up, "chunk long, texts binary, found binary")
-              .groupBy("chunk").applyInArrow(unpack, f"`{id_col}` long, n_tokens long, n_known long,"
-                                                     " base_score double, score double"))
+                    id_col: pa.array(texts["id"], mask=texts["has_id"] == 0), "n_tokens": texts["tokens"].copy(),
+                    "n_known": np.bincount(doc, counts[0] > 0, len(texts)).astype(np.int64),
+                    "base_score": np.bincount(doc, np.log10(model.probability(counts[0])), len(texts)),
+                    "score": np.bincount(doc, np.log10(whole), len(texts))})
+
+    scored = counted.select("texts", "counts").mapInArrow(
+        score, f"`{id_col}` long, n_tokens long, n_known long, base_score double, score double")
     return scored.select(
-        id_col, held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        id_col, held_out.alias("held_out"), "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
