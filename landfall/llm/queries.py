@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import block_names, curriculum, divergence, interpolation, packing, parity_join, suffix_dedup, toxicity, url_rules, warc
+from landfall.llm import (bit_planes, block_names, byte_pieces, curriculum, divergence, interpolation, merkle, packing,
+                          parity_join, suffix_dedup, toxicity, url_rules, warc)
 from landfall.llm.common import fold
 from landfall.plans.tables import read_table, run_folder
 
@@ -21,6 +22,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def ranks_path() -> str:
+    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is, and its offending sentences; one fold of three is never learnt from."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -87,3 +93,30 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that occur more than once."""
     return suffix_dedup.repeated_passages(read_table(spark, folder, "documents")).drop("kept")
+
+
+def tamper_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents still match the dataset's manifest after a third of them were lower-cased."""
+    docs = read_table(spark, folder, "documents")
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    tampered = F.when(fold(F.col("doc_id"), 3) == 0, F.translate("text", upper, lower)).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    return merkle.manifest(docs.select("doc_id", "lang", merkle.row_digest(*fields, F.col("text")).alias("leaf"),
+                                       merkle.row_digest(*fields, tampered).alias("shown")))
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of what they decode to."""
+    docs = read_table(spark, folder, "documents")
+    ids = docs.select("doc_id", byte_pieces.encoded("text", ranks_path()).alias("ids"))
+    decoded = ids.withColumn("decoded", byte_pieces.decoded("ids", ranks_path()))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, with exact distances to their centroids."""
+    found = bit_planes.clustered(read_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
