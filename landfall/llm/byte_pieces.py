@@ -11,11 +11,14 @@ from __future__ import annotations
 import base64
 import codecs
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Splits a text before its parts are encoded: endings such as 's, letters, numbers, other
@@ -26,7 +29,10 @@ BYTE_CHARACTERS = "".join(map(chr, range(0x100, 0x200)))
 _BYTE_CODES = codecs.charmap_build(BYTE_CHARACTERS)
 UNKNOWN = "<unk>"
 # A worker remembers the ids of this many parts, each of at most so many characters.
-REMEMBERED_PARTS, REMEMBERED_LENGTH = 1_000_000, 32
+REMEMBERED_PARTS, REMEMBERED_LENGTH = 200_000, 32
+
+# Texts of about this size are encoded before their ids leave the worker.
+SLICE_BYTES = 2_000_000
 
 
 def shown(data: bytes) -> str:
@@ -112,7 +118,7 @@ class ByteTokenizer(dict):
     def encode(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
 
 
@@ -126,23 +132,41 @@ def tokenizer(path: str, pattern: str = PATTERN) -> ByteTokenizer:
     return _tokenizers[path, pattern]
 
 
-def encoded(text: Column | str, ranks_path: str, pattern: str = PATTERN) -> Column:
-    """Token ids (array of int) of each text; null and empty texts have none.
+def _slices(batch: pa.RecordBatch, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch (id, text) whose texts stay under a size; a longer text is a part of its own."""
+    first = held = 0
+    for row, size in enumerate(pc.binary_length(batch.column(1)).fill_null(0).to_pylist()):
+        if held and held + size > most_bytes:
+            yield batch.slice(first, row - first)
+            first, held = row, 0
+        held += size
+    yield batch.slice(first)
+
+
+def tokenised(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
+              pattern: str = PATTERN) -> DataFrame:
+    """The id of each row, the token ids of its text (``ids``) and the bytes they stand for (``decoded``).
 
     Texts are encoded whole, whatever their length, and without special tokens: their
-    strings in a text are ordinary text.  ``ranks_path`` must exist on every executor.
+    strings in a text are ordinary text.  Null and empty texts have no ids.  Rows that repeat
+    an id or lack one stay as they are, an empty table gives no rows, and columns besides the
+    two named are never read.  ``ranks_path`` must exist on every executor.
     """
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = tokenizer(ranks_path, pattern).encode
-        for texts in batches:
-            yield pd.Series([encode(t) if t else [] for t in texts], dtype=object)
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = tokenizer(ranks_path, pattern)
+        for part in (part for batch in batches for part in _slices(batch)):
+            ids = [np.array(own.encode(t or ""), np.int32) for t in part.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(own.decode, ids), pa.binary())],
+                ["id", "ids", "decoded"])
 
-    return ids(text)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = rows.mapInArrow(tokens, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, decoded binary")
+    return found.withColumnRenamed("id", id_col)
 
 
 def decoded(ids: Column | str, ranks_path: str, pattern: str = PATTERN) -> Column:
-    """The bytes (binary) that token ids stand for; null ids stay null."""
+    """The bytes (binary) that stored token ids stand for; null ids stay null."""
     @F.pandas_udf("binary")
     def data(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         decode = tokenizer(ranks_path, pattern).decode

@@ -107,12 +107,10 @@ def tamper_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level token ids and of what they decode to."""
-    docs = read_table(spark, folder, "documents")
-    ids = docs.select("doc_id", byte_pieces.encoded("text", ranks_path()).alias("ids"))
-    decoded = ids.withColumn("decoded", byte_pieces.decoded("ids", ranks_path()))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    found = byte_pieces.tokenised(read_table(spark, folder, "documents"), ranks_path())
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:

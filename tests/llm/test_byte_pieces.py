@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -27,13 +28,22 @@ def _texts():
 
 def test_ids_equal_those_of_the_library(spark, library):
     texts = _texts()
-    # The last column carries a name that the operator uses itself.
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, data string")
-    ids = docs.withColumn("ids", byte_pieces.encoded("text", RANKS))
-    for row in ids.withColumn("back", byte_pieces.decoded("ids", RANKS)).collect():
+    # The last columns carry names that the operator uses itself.
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, id string, ids int")
+    found = byte_pieces.tokenised(docs, RANKS).withColumn("stored", byte_pieces.decoded("ids", RANKS)).collect()
+    assert [r.doc_id for r in found] == list(range(len(texts)))
+    for row in found:
         text = texts[row.doc_id] or ""
         assert row.ids == library.encode_ordinary(text)
-        assert row.back == text.encode()
+        assert row.decoded == row.stored == text.encode()
+
+
+def test_texts_are_encoded_in_slices():
+    texts = [None, "a" * 60, "b" * 30, "c" * 20, "d" * 500, "", "e"]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(7)), "text": texts})
+    parts = [part.column(0).to_pylist() for part in byte_pieces._slices(batch, 100)]
+    assert parts == [[0, 1, 2], [3], [4], [5, 6]]
 
 
 def test_every_character_is_split_like_the_library_does(library):
@@ -45,8 +55,8 @@ def test_every_character_is_split_like_the_library_does(library):
 
 
 def test_an_empty_table_has_no_ids(spark):
-    docs = spark.createDataFrame([], "text string")
-    assert docs.select(byte_pieces.encoded("text", RANKS)).collect() == []
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert byte_pieces.tokenised(docs, RANKS).collect() == []
 
 
 def test_ranks_with_gaps_are_refused():
