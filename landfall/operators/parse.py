@@ -87,6 +87,18 @@ def csv_payload_row(text: Column | str, schema: T.StructType) -> Column:
     return F.when(~is_blank(c), F.from_csv(csv_record_text(c), ddl(schema), CSV_OPTIONS))
 
 
+def payload_rows(text: Column | str, schema: T.StructType, input_format: str) -> Column:
+    """Array of the rows that one payload text of either format gives."""
+    if normalise_format(input_format, INPUT_FORMATS, "input") == "JSON":
+        return json_payload_rows(text, schema)
+    return F.filter(F.array(csv_payload_row(text, schema)), lambda row: row.isNotNull())
+
+
+def is_null_row(row: Column, schema: T.StructType) -> Column:
+    """Whether a parsed row has no field with a value."""
+    return F.coalesce(*(F.when(row.getField(f.name).isNotNull(), F.lit(False)) for f in schema.fields), F.lit(True))
+
+
 def _keep_cols(df: DataFrame, keep: Sequence[str]) -> list[str]:
     return [k for k in keep if k in df.columns]
 

@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.plans.samples import FLAT_QUERY_LOG_SAMPLE, QUERY_LOG_SAMPLE
+from landfall.plans.samples import FLAT_QUERY_LOG_SAMPLE, QUERY_LOG_SAMPLE, WIDER_QUERY_LOG_SAMPLE
 from landfall.plans.tables import JSON_STREAM, read_table, run_folder, run_paths, stream_table
 from landfall.sinks.files import read_landed, write_partitioned
 from landfall.sources.positions import after_positions, end_positions, start_positions, up_to_positions
-from landfall.streaming.job import drain, land_batch, read_output
+from landfall.streaming.job import drain, land_batch, read_output, read_quarantine, start_landing_shared
 from landfall.streaming.spec import LandingSpec
 
 # Fixed run clock of reproducible landing runs: noon UTC on the last day of the month.
@@ -151,3 +151,20 @@ def partitioned_append(spark: SparkSession, folder: str) -> DataFrame:
     land_batch(spark, spec, read_table(spark, folder, "log_records"))
     landed = read_landed(spark, out, "PARQUET", existing.schema)
     return landed.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def land_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the usable rows of the JSON stream and return the deliveries put aside, with the reason."""
+    spec = _spec(spark, "quarantining", "JSON", "PARQUET")
+    records = stream_table(spark, folder, "log_records").select("shard_id", "sequence_number", "arrival_ts", "data")
+    aside = run_folder(spark, "quarantine")
+    start_landing_shared(spark, spec, records, available_now=True, quarantine_path=aside).awaitTermination()
+    return read_quarantine(spark, aside, records)
+
+
+def land_after_sample_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the JSON stream, parsed with a wider sample, to the landed dataset; old and new rows as one table."""
+    spec = _spec(spark, "wider-sample", "JSON", "PARQUET", sample=WIDER_QUERY_LOG_SAMPLE)
+    write_partitioned(read_table(spark, folder, "landed_logs"), "PARQUET", spec.output_path)
+    start_landing_shared(spark, spec, stream_table(spark, folder, "log_records"), available_now=True).awaitTermination()
+    return read_output(spark, spec)

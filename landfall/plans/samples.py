@@ -10,6 +10,9 @@ QUERY_LOG_SAMPLE = (
 # The same record with host as plain text, the flat shape CSV input and output need.
 FLAT_QUERY_LOG_SAMPLE = QUERY_LOG_SAMPLE.replace('"host":["a"]', '"host":""')
 
+# The record after its producers began to send a position and tags.
+WIDER_QUERY_LOG_SAMPLE = QUERY_LOG_SAMPLE[:-1] + ',"geo":{"cc":"","lat":0.5},"tags":["a"]}'
+
 # A narrow sample keeping only a few fields, one of which no payload carries.
 NARROW_SAMPLE = '{"userId":"","skuid":0,"authorization":"","missing_field":""}'
 

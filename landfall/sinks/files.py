@@ -67,12 +67,13 @@ def write_partitioned(df: DataFrame, output_format: str, path: str,
        .save(path))
 
 
-def read_landed(spark: SparkSession, path: str, output_format: str, schema: T.StructType,
-                partition_cols: Sequence[str] = DATE_PARTS) -> DataFrame:
+def read_landed(spark: SparkSession, path: str | list[str], output_format: str, schema: T.StructType,
+                partition_cols: Sequence[str] = DATE_PARTS, base_path: str | None = None) -> DataFrame:
     """Read a landed dataset back with its data schema and string partition columns.
 
     Partition values stay text (``03`` is not read as 3), and a filter on them
-    prunes folders before any file is opened.
+    prunes folders before any file is opened.  ``path`` may name some files of the
+    dataset instead, which then lies at ``base_path``.
     """
     fmt = normalise_format(output_format, OUTPUT_FORMATS, "output")
     full = T.StructType(
@@ -81,4 +82,6 @@ def read_landed(spark: SparkSession, path: str, output_format: str, schema: T.St
     reader = spark.read.schema(full).format(fmt.lower())
     if fmt == "CSV":
         reader = reader.options(header="false", sep=",", quote='"', escape="\\", multiLine="true", lineSep="\n")
+    if base_path is not None:
+        reader = reader.option("basePath", base_path)
     return reader.load(path)

@@ -22,13 +22,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.operators.parse import INPUT_FORMATS, normalise_format, records_to_table
+from landfall.functions.decode import decode_payload
+from landfall.operators.parse import INPUT_FORMATS, is_null_row, normalise_format, payload_rows, records_to_table
 from landfall.operators.schema import resolve_schema
 from landfall.operators.stamp import DATE_PARTS, HOUR_PARTS, with_event_time_parts, with_processing_date
 from landfall.sinks.files import check_writable, read_landed, write_partitioned, writer_options
+from landfall.sinks.journal import change_files
 from landfall.streaming.spec import LandingSpec, SpecError, check_spec, interval_minutes
 
 
@@ -97,14 +100,19 @@ def landing_rows(records: Records, job: LandingJob) -> DataFrame:
             normalise_format(fmt, INPUT_FORMATS, "input")
             if fmt.strip().upper() == "CSV":
                 check_writable(job.schema, "CSV")
-    rows = _parsed(records, job)
+    return stamped(_parsed(records, job), job, spread=spread_before_parse)
+
+
+def stamped(rows: DataFrame, job: LandingJob, spread: bool = False) -> DataFrame:
+    """Parsed rows with their partition columns, dealt out for writing unless they are ``spread`` already."""
+    spec = job.spec
     if spec.partition_by == "event_time":
         rows = with_event_time_parts(rows, spec.event_time_field, spec.event_time_pattern,
                                      hour=spec.event_time_hour, tz=spec.time_zone)
     else:
         rows = with_processing_date(rows, clock=spec.clock, tz=spec.time_zone, names=job.partition_cols)
     if spec.num_partitions is not None:
-        if not spread_before_parse:
+        if not spread:
             rows = rows.repartition(spec.num_partitions)
     elif spec.partition_by == "event_time":
         rows = cluster_by_folder(rows, job.partition_cols)
@@ -187,27 +195,53 @@ def land_batch(spark: SparkSession, spec: LandingSpec, records: Records) -> None
     write_partitioned(rows, job.output_format, spec.output_path, partition_cols=job.partition_cols)
 
 
+# Why a delivery is put aside: its payload gives no row, or a row without a single value.
+NO_ROW, NULL_ROW = "no_row", "null_row"
+
+
 def start_landing_shared(spark: SparkSession, spec: LandingSpec, records: DataFrame,
-                         available_now: bool = False) -> StreamingQuery:
+                         available_now: bool = False, quarantine_path: str | None = None) -> StreamingQuery:
     """Landing query for an output folder shared with other writers.
 
-    Each non-empty micro-batch is appended with the batch writer, so other
-    writers' files stay visible to every reader; delivery is at-least-once
-    (a batch that fails after writing may be written again on restart).
+    Each micro-batch is one change in the output's journal, so it is landed exactly once and
+    the files of other writers, earlier or later, stay visible to every reader.  The output
+    may hold rows of a narrower sample; read with the new one, they have nulls in the fields
+    that it adds.
+
+    With ``quarantine_path``, a delivery whose payload gives no row, or a row without any
+    value, is put aside there with its bytes and a ``reason``; rows without any value are
+    then not landed.  Both outputs get every batch exactly once, also when a run stops
+    between the two.
     """
     if not spec.checkpoint_path:
         raise SpecError("missing_checkpoint", "a streaming landing job needs a checkpoint_path")
     job = prepare(spark, spec)
-    rows = landing_rows(records, job)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        write_partitioned(batch, job.output_format, spec.output_path, partition_cols=job.partition_cols)
-
-    writer = (rows.writeStream.queryName(spec.application_name)
-                  .foreachBatch(write_batch)
-                  .option("checkpointLocation", spec.checkpoint_path))
+    def land(rows: DataFrame, change: str) -> None:
+        change_files(spark, spec.output_path, change,
+                     lambda staged: write_partitioned(rows, job.output_format, staged, job.partition_cols))
+
+    def land_batch_of_rows(batch: DataFrame, batch_id: int) -> None:
+        land(batch, batch_name(spark, batch_id))
+
+    def land_batch_of_records(batch: DataFrame, batch_id: int) -> None:
+        change = batch_name(spark, batch_id)
+        # Both outputs need the parsed rows; a live source should be read only once.
+        parsed = batch.withColumn("_rows", payload_rows(decode_payload("data"), job.schema, job.input_format)).persist()
+        try:
+            land(stamped(usable_rows(parsed, job.schema), job), change)
+            change_files(spark, quarantine_path, change, lambda staged: write_partitioned(
+                unusable_records(parsed, job.schema), "PARQUET", staged, ["reason"]))
+        finally:
+            parsed.unpersist()
+
+    if quarantine_path is None:
+        stream, write = landing_rows(records, job), land_batch_of_rows
+    else:
+        stream, write = records, land_batch_of_records
+    writer = (stream.writeStream.queryName(spec.application_name)
+                    .foreachBatch(write)
+                    .option("checkpointLocation", spec.checkpoint_path))
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:
@@ -215,6 +249,29 @@ def start_landing_shared(spark: SparkSession, spec: LandingSpec, records: DataFr
     return writer.start()
 
 
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """A name that a micro-batch keeps when it is run again, and that no other query's batch has."""
+    return f"batch-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
+def usable_rows(parsed: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows with at least one value, from records whose parsed ``_rows`` are at hand."""
+    return (parsed.select(F.explode("_rows").alias("_row")).where(~is_null_row(F.col("_row"), schema))
+                  .select(*[F.col("_row").getField(f.name).alias(f.name) for f in schema.fields]))
+
+
+def unusable_records(parsed: DataFrame, schema: T.StructType) -> DataFrame:
+    """Records that give no row or a row without any value, with the reason."""
+    reason = (F.when(F.size("_rows") == 0, NO_ROW)
+               .when(F.exists("_rows", lambda row: is_null_row(row, schema)), NULL_ROW))
+    return parsed.withColumn("reason", reason).where("reason is not null").drop("_rows")
+
+
+def read_quarantine(spark: SparkSession, path: str, records: DataFrame) -> DataFrame:
+    """What a landing job of these ``records`` has put aside, ready to be repaired and landed again."""
+    return read_landed(spark, path, "PARQUET", records.schema, partition_cols=["reason"])
+
+
 def read_output(spark: SparkSession, spec: LandingSpec) -> DataFrame:
     """The job's output folder read back with its schema and string partition columns."""
     job = prepare(spark, spec)
