@@ -15,10 +15,12 @@ partition, read by one task.  A batch of a shard is the records whose arrival ti
 lies after the previous batch's cut-off and at or before this batch's, so a failed
 batch is re-read with exactly the same records.  The cut-off is the service's own
 clock minus ``lag_seconds`` (60 by default): a record may become readable, or stand
-out of order in its shard, up to that long after its arrival time.  A new query starts at the oldest retained record of each shard; the
-``starting_positions`` option (JSON ``{"shardId-...": checkpoint}``) resumes from
-saved positions instead, where a checkpoint is a sequence number, or
-``TRIM_HORIZON``, ``LATEST`` or ``SHARD_END``.
+out of order in its shard, up to that long after its arrival time.  A new query starts
+at the oldest retained record of each shard; the ``starting_positions`` option (JSON
+``{"shardId-...": checkpoint}``) resumes from saved positions instead, where a checkpoint
+is a sequence number, or ``TRIM_HORIZON``, ``LATEST`` or ``SHARD_END``.  With one of the
+last two, the first batch after each start waits ``lag_seconds``, so that no record from
+before the start slips in.
 
 Rows: ``stream_name, shard_id, sequence_number, partition_key, arrival_ts, data``.
 Records that a producer packed into one come back as they were before, each with the
@@ -37,6 +39,7 @@ import datetime as dt
 import hashlib
 import importlib
 import json
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 from email.utils import parsedate_to_datetime
@@ -102,14 +105,20 @@ def _message_fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 def user_records(partition_key: str, data: bytes) -> list[tuple[str, bytes]]:
-    """(partition key, data) of each user record in a stream record, which is mostly one."""
+    """(partition key, data) of each user record in a stream record, which is mostly one.
+
+    A packed record that cannot be read passes unchanged, as any other payload does.
+    """
     message = data[len(AGGREGATE_MAGIC):-DIGEST_BYTES]
     if not data.startswith(AGGREGATE_MAGIC) or hashlib.md5(message).digest() != data[-DIGEST_BYTES:]:
         return [(partition_key, data)]
-    fields = list(_message_fields(message))
-    keys = [value.decode() for number, value in fields if number == 1]
-    packed = [dict(_message_fields(value)) for number, value in fields if number == 3]
-    return [(keys[record[1]], record.get(3, b"")) for record in packed]
+    try:
+        fields = list(_message_fields(message))
+        keys = [value.decode() for number, value in fields if number == 1]
+        packed = [dict(_message_fields(value)) for number, value in fields if number == 3]
+        return [(keys[record[1]], record.get(3, b"")) for record in packed]
+    except (LookupError, TypeError, ValueError):
+        return [(partition_key, data)]
 
 
 class Boto3ShardClient:
@@ -185,30 +194,41 @@ class ShardStreamReader(DataSourceStreamReader):
         self.options = options
         self.client_factory = client_factory
         self.lag_ms = lag_ms(options)
-        self._client = None
+        self.saved = json.loads(options.get("starting_positions") or "{}")
+        self._client = self._started = None
 
     def _client_now(self):
         if self._client is None:
             self._client = self.client_factory(self.options)
         return self._client
 
+    def _started_ms(self) -> int:
+        """The service's clock when this reader was first asked for an offset."""
+        if self._started is None:
+            self._started = self._client_now().now_ms()
+        return self._started
+
     def initialOffset(self) -> dict:
-        saved = json.loads(self.options.get("starting_positions") or "{}")
-        now = self._client_now().now_ms()
         offsets = {}
         for shard in self._client_now().list_shards():
             sid = shard["shard_id"]
-            checkpoint = saved.get(sid, TRIM_HORIZON)
+            checkpoint = self.saved.get(sid, TRIM_HORIZON)
             if checkpoint == TRIM_HORIZON:
                 offsets[sid] = {}
             elif checkpoint in (LATEST, SHARD_END):
-                offsets[sid] = {"after_ms": now}
+                offsets[sid] = {"after_ms": self._started_ms()}
             else:
                 offsets[sid] = {"after_sequence": checkpoint}
         return offsets
 
     def latestOffset(self) -> dict:
-        until = self._client_now().now_ms() - self.lag_ms
+        started, until = self._started_ms(), self._client_now().now_ms() - self.lag_ms
+        # A shard that starts at a clock reading must not end before it, or the next batch would
+        # bring older records.  The query may also have been restarted since, so wait for any such
+        # start to pass.
+        while until < started and {LATEST, SHARD_END} & set(self.saved.values()):
+            time.sleep((started - until) / 1000)
+            until = self._client_now().now_ms() - self.lag_ms
         return {shard["shard_id"]: {"after_ms": until} for shard in self._client_now().list_shards()}
 
     def partitions(self, start: dict, end: dict) -> list[ShardRange]:

@@ -22,11 +22,11 @@ class StubShardClient:
         with open(options["stub_path"]) as f:
             state = json.load(f)
         self.shards = state["shards"]
-        self.now = state["now"] or int(time.time() * 1000)
-        self.records = [r for r in state["records"] if r.get("visible", 0) <= self.now]
+        self.stopped = state["now"]
+        self.records = [r for r in state["records"] if r.get("visible", 0) <= self.now_ms()]
 
     def now_ms(self) -> int:
-        return self.now
+        return self.stopped or int(time.time() * 1000)
 
     def list_shards(self) -> list[dict]:
         return self.shards

@@ -129,6 +129,26 @@ def test_record_visible_late_is_read_once(scratch):
     assert sorted(s for batch in got for s in batch) == [r["seq"] for r in records]
 
 
+@pytest.mark.parametrize("position", ["LATEST", "SHARD_END"])
+def test_records_from_before_the_start_stay_out(scratch, position):
+    """Also when the query is restarted while its start is younger than the lag."""
+    path, now = os.path.join(scratch, "stream.json"), int(time.time() * 1000)
+    records = [_record("a", 1, now - 500, "u")]
+    start, got = None, []
+    for _ in range(3):  # each round is a new start of the query
+        stub.write_stream(path, _shards("a"), records)
+        reader = _reader(path, lag_seconds="1", starting_positions=json.dumps({"a": position}))
+        start = start or reader.initialOffset()
+        for _ in range(2):
+            end = reader.latestOffset()
+            assert end["a"]["after_ms"] >= start["a"]["after_ms"]
+            got += [r[2] for p in reader.partitions(start, end) for r in _reader(path).read(p)]
+            start = end
+            records.append(_record("a", 1 + len(records), int(time.time() * 1000), "u"))
+            stub.write_stream(path, _shards("a"), records)
+    assert got == [r["seq"] for r in records[1:1 + len(got)]] and len(got) >= 3
+
+
 class FakeKinesis:
     """A made-up stand-in for the service API: two pages of shards, records in pages of two."""
 
@@ -205,6 +225,13 @@ def test_packed_records_are_unpacked():
     message = field(1, b"k0") + field(1, b"k1") + record(0, b'{"a":1}') + record(1, b"x" * 200) + record(0, b"")
     packed = AGGREGATE_MAGIC + message + hashlib.md5(message).digest()
     assert user_records("a", packed) == [("k0", b'{"a":1}'), ("k1", b"x" * 200), ("k0", b"")]
-    # Other records stay as they are, also one that only begins like a packed one.
-    for data in (b'{"a":1}', b"", packed[:-1] + bytes([packed[-1] ^ 1])):
+
+    def sealed(message):
+        return AGGREGATE_MAGIC + message + hashlib.md5(message).digest()
+
+    # Other records stay as they are, also those that only begin like a packed one, lack a key
+    # index, name a key that is not there, or end too early.
+    broken = [sealed(field(1, b"k0") + field(3, field(3, b"x"))), sealed(record(0, b"x")),
+              sealed(field(1, b"\xff") + record(0, b"x")), sealed(message + b"\x1a"), sealed(b"\x0d\x01\x01")]
+    for data in (b'{"a":1}', b"", packed[:-1] + bytes([packed[-1] ^ 1]), *broken):
         assert user_records("a", data) == [("a", data)]
