@@ -31,3 +31,16 @@ def value_spellings(landed: DataFrame, column: str, partition_cols: Sequence[str
     return (landed.groupBy(*partition_cols, column)
                   .agg(F.count(F.lit(1)).alias("rows"))
                   .select(*partition_cols, column, normalised.alias("normalised"), "rows"))
+
+
+def differing_rows(expected: DataFrame, landed: DataFrame) -> DataFrame:
+    """Distinct rows that two tables hold in different numbers, with the number of each.
+
+    Nulls equal nulls.  Rows are counted inside each task first, and a table's copies of a
+    row never meet as rows, so even one row repeated everywhere is a few counts.
+    """
+    columns = expected.columns
+    both = (expected.withColumns({"expected": F.lit(1), "landed": F.lit(0)})
+            .unionByName(landed.withColumns({"expected": F.lit(0), "landed": F.lit(1)})))
+    return (both.groupBy(*columns).agg(F.sum("expected").alias("expected"), F.sum("landed").alias("landed"))
+                .where("expected != landed"))

@@ -24,3 +24,13 @@ def clean_query_logs(spark: SparkSession, folder: str) -> DataFrame:
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Visits of each user: when they began and ended, their calls and the products looked at."""
     return calls.visits(clean_query_logs(spark, folder))
+
+
+def next_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Which product people look at next within a visit, to recommend it."""
+    return calls.product_moves(clean_query_logs(spark, folder))
+
+
+def popular_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """What people search the catalog for each day."""
+    return calls.searches_by_day(clean_query_logs(spark, folder))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.operators import deliveries, landed, parse, schema as schemas
+from landfall.operators import deliveries, landed, parse, profile, schema as schemas
 from landfall.plans.samples import QUERY_LOG_SAMPLE
 from landfall.plans.tables import read_table
 
@@ -26,6 +26,12 @@ def environment_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return landed.value_spellings(read_table(spark, folder, "landed_logs"), "environmentName")
 
 
+def stream_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and JSON types that the JSON stream carries, in the job's sample or not."""
+    schema = schemas.infer_schema(spark, sample=QUERY_LOG_SAMPLE)
+    return profile.field_profile(read_table(spark, folder, "log_records"), schema.names)
+
+
 # DuckDB SQL stating the results of the landed-data reports, over the tables registered as views.
 
 LANDED_DUPLICATES_SQL = """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.time import date_parts
+from landfall.operators.masking import credential_scheme, pseudonym
 from landfall.operators.parse import parse_json
 from landfall.operators.schema import infer_schema
 from landfall.plans.samples import QUERY_LOG_SAMPLE
@@ -53,3 +54,12 @@ def rebuild_landed_day(spark: SparkSession, folder: str) -> DataFrame:
     rows = parse_json(records.where(same_day), infer_schema(spark, sample=QUERY_LOG_SAMPLE), keep=())
     replace_folder(spark, path, rows, DAMAGED_DAY)
     return read_landed(spark, path, "PARQUET", landed.schema)
+
+
+def publish_masked_logs(spark: SparkSession, folder: str, secret: str = "demo-pepper") -> DataFrame:
+    """A copy of the landed dataset for analysts, without credentials and with pseudonyms for user ids."""
+    path, landed = run_folder(spark, "masked"), read_table(spark, folder, "landed_logs")
+    masked = landed.withColumns({"authorization": credential_scheme("authorization"),
+                                 "userId": pseudonym("userId", secret)})
+    write_partitioned(masked, "PARQUET", path)
+    return read_landed(spark, path, "PARQUET", landed.schema)

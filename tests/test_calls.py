@@ -47,6 +47,47 @@ def _clean(folder):
                 yield (*row, arrived, instant, *(day.strftime("%Y-%m-%d").split("-") if day else (None,) * 3))
 
 
+def _moves(rows):
+    """(product, next, moves, users, share) of rows (user, instant, product)."""
+    steps, users = collections.Counter(), collections.defaultdict(set)
+    by_user = collections.defaultdict(list)
+    for user, instant, product in rows:
+        if user is not None and instant is not None:
+            by_user[user].append((instant, product is not None, product or 0, product))
+    for user, seen in by_user.items():
+        before = last = None
+        for instant, _, _, product in sorted(seen, key=lambda c: c[:3]):
+            if before is not None and instant - before > HALF_HOUR:
+                last = None
+            before = instant
+            if product is not None:
+                if last is not None and last != product:
+                    steps[last, product] += 1
+                    users[last, product].add(user)
+                last = product
+    left = collections.Counter()
+    for (a, _), n in steps.items():
+        left[a] += n
+    return [(a, b, n, len(users[a, b]), n / left[a]) for (a, b), n in steps.items()]
+
+
+def _form(text):
+    data = re.sub(rb"%([0-9A-Fa-f]{2})", lambda m: bytes([int(m[1], 16)]), text.replace("+", " ").encode())
+    return data.decode("utf-8", "replace")
+
+
+def _searches(rows):
+    """(date, phrase, searches, users) of rows (query, user, date)."""
+    found, users = collections.Counter(), collections.defaultdict(set)
+    for query, user, day in rows:
+        pairs = [p.split("=", 1) for p in (query or "").split("&")]
+        phrases = {re.sub("[ \t\r\n]+", " ", _form(p[1]).lower()).strip(" ") for p in pairs if len(p) == 2 and _form(p[0]) == "q"}
+        for phrase in phrases - {""}:
+            found[day, phrase] += 1
+            users[day, phrase] |= {user} - {None}
+    return [(*day, phrase, n, len(users[day, phrase])) for (day, phrase), n in found.items()]
+
+
 def _visits(rows):
     """Plain visits of rows (user, instant, product)."""
     users = collections.defaultdict(list)
@@ -67,6 +108,12 @@ def test_clean_table_and_visits(spark, scale):
     expected = list(_clean(data_folder(scale)))
     got = spark_rows(jobs.clean_query_logs(spark, data_folder(scale)))
     assert got == normalised(expected), diff(normalised(expected), got)
+    moves = normalised(_moves((r[11], r[13], r[7]) for r in expected))
+    got = spark_rows(jobs.next_products(spark, data_folder(scale)))
+    assert got == moves, diff(moves, got)
+    searches = normalised(_searches((r[5], r[11], r[14:]) for r in expected))
+    got = spark_rows(jobs.popular_searches(spark, data_folder(scale)))
+    assert got == searches, diff(searches, got)
     expected = normalised(_visits((r[11], r[13], r[7]) for r in expected))
     got = spark_rows(jobs.user_sessions(spark, data_folder(scale)))
     assert got == expected, diff(expected, got)
@@ -111,7 +158,21 @@ def test_visits_end_after_half_an_hour(spark):
         "event_ts", F.col("event_ts").cast("timestamp"))
     got, expected = spark_rows(calls.visits(frame)), normalised(_visits(rows))
     assert got == expected, diff(expected, got)
-    assert calls.visits(frame.limit(0)).collect() == []
+    got, expected = spark_rows(calls.product_moves(frame)), normalised(_moves(rows))
+    assert got == expected, diff(expected, got)
+    assert calls.visits(frame.limit(0)).collect() == [] == calls.product_moves(frame.limit(0)).collect()
+
+
+def test_search_phrases(spark):
+    """Query texts made up for this test."""
+    texts = ["q=Red++Shoes%20&q=red shoes", "%71=a%26b&Q=no&q", "q=100%&q=%zz%C3%A9", "q=%C3&q=%09x%0D%0A", "q=a=b", "", None,
+             "x=1", "q=+", "q=%E2%82", "=q&q="]
+    day = ("2026", "03", "08")
+    rows = [(t, f"u{i % 3}", *day) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "requestUriQuery string, userId string, year string, month string, day string")
+    expected = normalised(_searches((t, u, day) for t, u, *_ in rows))
+    got = spark_rows(calls.searches_by_day(frame))
+    assert got == expected, diff(expected, got)
 
 
 def test_calls_of_one_user_are_summed_up_before_they_meet(spark):

@@ -1,7 +1,9 @@
 """Upkeep jobs keep every other row once, also when a run is stopped at any step."""
 
 import collections
+import hashlib
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -46,6 +48,19 @@ def test_a_rebuilt_day_holds_what_arrived_on_it(spark, scale):
     assert got == expected, diff(expected, got)
 
 
+def test_published_copy_holds_no_credentials(spark):
+    folder = data_folder("odd")
+
+    def masked(row):
+        scheme = re.match("(bearer|basic) ", row[0] or "", re.I)
+        return (scheme[1].capitalize() if scheme else row[0] and "other", *row[1:11],
+                row[11] and hashlib.sha256(f"pepper{row[11]}".encode()).hexdigest(), *row[12:])
+
+    expected = normalised(map(masked, _landed(folder)))
+    got = spark_rows(jobs.publish_masked_logs(spark, folder, secret="pepper"))
+    assert got == expected, diff(expected, got)
+
+
 ROWS = [(user, n, "2026", "03", day) for day in ("01", "02", None) for n in range(8) for user in ("a", "b", None, "A ")
         if not (user == "a" and day == "02")]
 
