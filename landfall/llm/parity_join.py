@@ -41,6 +41,10 @@ BAND_GROWTH = 1.4
 GROUP_WORDS, SPARE_WORDS = 5, 2
 # Signatures compared in one task, about.
 GROUP_SIGNATURES = 2_000_000
+# Words of the short sketch that every text has, whatever its size.
+SHORT_WORDS = 8
+# Texts under one signature that are compared in one step, and such texts in one task.
+CELL_TEXTS, TASK_TEXTS = 4_000, 200_000
 _WORD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 _RUN = np.dtype([("node", "<i8"), ("component", "<i8"), ("n", "<i4")])
 
@@ -153,6 +157,14 @@ def whole_sketches(key: np.ndarray, doc: np.ndarray, n_docs: int) -> list[bytes]
     return [data[8 * (b - n):8 * b] for b, n in zip(end.tolist(), words.tolist())]
 
 
+def short_sketches(key: np.ndarray, doc: np.ndarray, n_docs: int) -> list[bytes]:
+    """One sketch of ``SHORT_WORDS`` words per text."""
+    sketch = np.zeros((n_docs, SHORT_WORDS), np.uint64)
+    bits = tokens.mixed(key + _WORD[3])
+    np.bitwise_xor.at(sketch, (doc, (bits >> np.uint64(6)) % np.uint64(SHORT_WORDS)), np.uint64(1) << (bits & np.uint64(63)))
+    return [row.tobytes() for row in sketch]
+
+
 def distance(a: bytes, b: bytes) -> int:
     """In how many bits two whole sketches differ, the larger one folded to the size of the smaller."""
     a, b = sorted((a, b), key=len)
@@ -164,22 +176,29 @@ def distance(a: bytes, b: bytes) -> int:
 
 
 def _shingle_sets(docs: DataFrame, k: int) -> DataFrame:
-    """Size, node and whole sketch of every document's set."""
+    """Size, node, whole and short sketch of every document's set."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in tokens.words(batch.column(1)):
                 key, doc = shingle_sets(w, k)
                 size = np.bincount(doc, minlength=w.n_docs)
                 yield pa.RecordBatch.from_pydict({
-                    "id": batch.column(0)[w.first:w.first + w.n_docs], "n_shingles": size,
+                    "id": batch.column(0)[w.first:w.first + w.n_docs],
+                    "text_key": batch.column(2)[w.first:w.first + w.n_docs], "n_shingles": size,
                     "node": pa.array(_set_keys(key, doc, w.n_docs), mask=size == 0),
-                    "sketch": pa.array(whole_sketches(key, doc, w.n_docs), pa.binary())})
+                    "sketch": pa.array(whole_sketches(key, doc, w.n_docs), pa.binary()),
+                    "short": pa.array(short_sketches(key, doc, w.n_docs), pa.binary())})
 
-    return docs.select("id", "text").mapInArrow(measure, "id long, n_shingles long, node long, sketch binary")
+    return docs.select("id", "text", F.xxhash64("text")).mapInArrow(
+        measure, "id long, text_key long, n_shingles long, node long, sketch binary, short binary")
 
 
 def shared_signatures(docs: DataFrame, k: int, percent: int, first_only: bool) -> DataFrame:
-    """Which nodes share which signatures, where not all of them are in one ``component`` already."""
+    """Which nodes share which signatures, where not all of them are in one ``component`` already.
+
+    Only half of a signature's bits travel.  Among the signatures of one task that joins a
+    few unlike texts by chance, which the later steps tell apart.
+    """
     largest, n_bytes = docs.agg(F.max(F.octet_length("text")), F.sum(F.octet_length("text"))).first()
     windows = Windows(percent, (largest or 0) // 2 + 1)
     per_group = 1 if first_only else math.comb(GROUP_WORDS, SPARE_WORDS)
@@ -200,7 +219,8 @@ def shared_signatures(docs: DataFrame, k: int, percent: int, first_only: bool) -
                 first = np.zeros(w.n_docs, bool)
                 first[np.unique(node, return_index=True)[1]] = True
                 sign, of = signatures(key[first[doc]], doc[first[doc]], w.n_docs, windows, first_only)
-                group = (sign % np.uint64(n_groups)).astype(np.int64)
+                group = ((sign >> np.uint64(32)) % np.uint64(n_groups)).astype(np.int64)
+                sign = sign.astype(np.uint32)
                 order = np.lexsort((of, group))
                 sign, of, group = sign[order], of[order], group[order]
                 present, starts = np.unique(group, return_index=True)
@@ -216,7 +236,7 @@ def shared_signatures(docs: DataFrame, k: int, percent: int, first_only: bool) -
 
     def meet(table: pa.Table) -> pa.Table:
         runs = np.frombuffer(b"".join(table["runs"].to_pylist()), _RUN)
-        sign = np.frombuffer(b"".join(table["signs"].to_pylist()), np.uint64)
+        sign = np.frombuffer(b"".join(table["signs"].to_pylist()), np.uint32)
         run = np.repeat(np.arange(len(runs), dtype=np.int32), runs["n"])
         order = np.argsort(sign)
         sign, run = sign[order], run[order]
@@ -230,7 +250,7 @@ def shared_signatures(docs: DataFrame, k: int, percent: int, first_only: bool) -
         sign, node = sign[order], node[order]
         once = np.ones(len(sign), bool)
         once[1:] = (sign[1:] != sign[:-1]) | (node[1:] != node[:-1])
-        return pa.table({"sign": sign[once].view(np.int64), "node": node[once]})
+        return pa.table({"sign": sign[once] + (np.int64(table["group"][0].as_py()) << 32), "node": node[once]})
 
     return (docs.select("text", "component").mapInArrow(sign, "group int, runs binary, signs binary")
             .groupBy("group").applyInArrow(meet, "sign long, node long"))
@@ -274,6 +294,44 @@ def verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFr
             .mapInArrow(check, "a long, b long"))
 
 
+def similar_members(signed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes under one signature, but in two components, that their short sketches do not rule out.
+
+    Texts are compared where they meet and only close pairs leave the task.  A large group is
+    cut into parts, and every two parts meet in a step of their own.
+    """
+    parts = F.ceil(F.col("n") / CELL_TEXTS).cast("int")
+    own = F.pmod(F.hash("node"), "parts")
+    cells = (signed.join(sketches.select("node", "n_shingles", "short"), "node").withColumn("parts", parts)
+             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select(F.xxhash64("sign", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+                     "node", "component", "n_shingles", "short"))
+    tasks = max(1, math.ceil(signed.count() / TASK_TEXTS))
+
+    def compare(table: pa.Table) -> pa.Table:
+        cell, node, component, size = (table[c].to_numpy() for c in ("cell", "node", "component", "n_shingles"))
+        short = np.frombuffer(b"".join(table["short"].to_pylist()), np.uint64).reshape(-1, SHORT_WORDS)
+        order = np.argsort(cell, kind="stable")
+        cell, node, component, size, short = (x[order] for x in (cell, node, component, size, short))
+        end = np.searchsorted(cell, cell, "right")
+        one, found, step = np.arange(len(cell)), [np.zeros((0, 2), np.int64)], 0
+        while len(one):  # compare each text with the next one of its cell, then the one after that
+            step += 1
+            one = one[one + step < end[one]]
+            a, b = one, one + step
+            near = (component[a] != component[b]) & (
+                100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
+            a, b = a[near], b[near]
+            apart = np.bitwise_count(short[a] ^ short[b]).sum(axis=1, dtype=np.int64)
+            near = apart * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
+            found.append(np.sort(np.stack([node[a[near]], node[b[near]]], axis=1), axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return (cells.withColumn("task", F.pmod("cell", F.lit(tasks))).groupBy("task")
+            .applyInArrow(compare, "a long, b long").distinct())
+
+
 def _links(docs: DataFrame, shared: DataFrame, sketches: DataFrame, links: DataFrame | None,
            every_pair: bool, k: int, percent: int) -> DataFrame:
     """Links between nodes that share a signature and that ``links`` leaves apart.
@@ -292,25 +350,26 @@ def _links(docs: DataFrame, shared: DataFrame, sketches: DataFrame, links: DataF
                                          F.count("*").alias("n"), *members)
              .filter("low < high").groupBy("n", "members0", "members1")
              .agg(F.min("sign").alias("sign"), F.count("*").alias("times")))
-    open_ = saved(grouped.join(apart.select("sign", (F.col("n") * F.col("times")).alias("company")), "sign"),
+    open_ = saved(grouped.join(apart.select("sign", "n", (F.col("n") * F.col("times")).alias("company")), "sign"),
                   "open-signatures")
-    one = open_.select("sign", F.col("node").alias("a"), F.col("component").alias("component_a"))
-    two = open_.select("sign", F.col("node").alias("b"), F.col("component").alias("component_b"))
-    if not every_pair:
+    if every_pair:
+        pairs = similar_members(open_, sketches, percent)
+    else:
         # Texts that share signatures with many others are nearest to the origin of their group.
         central = open_.groupBy("node").agg(F.sum("company").alias("weight"))
         leader = open_.join(central, "node").groupBy("sign").agg(
             F.max(F.struct("weight", "node", "component")).alias("l"))
         one = leader.select("sign", "l.weight", F.col("l.node").alias("a"), F.col("l.component").alias("component_a"))
-    pairs = one.join(two, "sign").filter("component_a != component_b")
-    if not every_pair:  # one candidate each is enough here
-        pairs = pairs.groupBy("b").agg(F.max(F.struct("weight", "a"))["a"].alias("a")).select("a", "b")
-    else:
-        pairs = pairs.filter("a < b").select("a", "b").distinct()
+        two = open_.select("sign", F.col("node").alias("b"), F.col("component").alias("component_b"))
+        # One candidate for each text is enough here.
+        pairs = (one.join(two, "sign").filter("component_a != component_b").groupBy("b")
+                 .agg(F.max(F.struct("weight", "a"))["a"].alias("a")).select("a", "b"))
     near = saved(close_enough(pairs, sketches, percent), "close-pairs")
     wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct().join(sketches, "node")
-    wanted = saved(wanted.select("node", F.col("id").alias("first")), "wanted-texts")
-    texts = saved(docs.join(wanted, F.col("id") == F.col("first")).select("node", "text")
+    wanted = saved(wanted.select("node", F.col("id").alias("first"), "text_key"), "wanted-texts")
+    # An id may have several texts; the key tells which one the node stands for.
+    own = (F.col("id") == F.col("first")) & (F.xxhash64("text") == F.col("text_key"))
+    texts = saved(docs.join(wanted, own).select("node", "text")
                   .dropDuplicates(["node"]), "candidate-texts")
     return saved(verified(near, texts, k, percent), "verified-links")
 
@@ -328,7 +387,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = saved(_shingle_sets(docs, k), "shingle-sets")
     sets = nodes.filter("node is not null and id is not null")
     # One document stands for each set.
-    sketches = saved(sets.groupBy("node").agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("first"))
+    sketches = saved(sets.groupBy("node").agg(F.min(F.struct("id", "text_key", "n_shingles", "sketch", "short")).alias("first"))
                      .select("node", "first.*"), "set-sketches")
     unlinked = docs.withColumn("component", F.lit(None).cast("long"))
     shared = saved(shared_signatures(unlinked, k, percent, first_only=True), "first-signatures")
