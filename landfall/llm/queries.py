@@ -59,7 +59,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page into WARC archives, copies as revisits, and list what the archives hold."""
     path = run_folder(spark, "archives")
-    warc.write_archives(read_table(spark, folder, "pages"), path)
+    # Long pages span several records, as they do in archives whose records have a size limit.
+    warc.write_archives(read_table(spark, folder, "pages"), path, segment_bytes=16_384)
     return warc.read_archives(spark, path).select(
         F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"), "intact")
