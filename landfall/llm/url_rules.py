@@ -44,8 +44,7 @@ def _holding(addresses: DataFrame, sets: DataFrame) -> DataFrame:
     """``rule`` and ``n_clean``, the addresses (``items``) that hold all ``tokens`` of each set, where there are any."""
     known = sets.select(F.explode("tokens").alias("token")).distinct()
     # Only tokens of some set matter; addresses that are equal in them are matched once.
-    held = (addresses.withColumn("address", F.monotonically_increasing_id())
-            .select("address", F.explode("items").alias("token")).join(known, "token")
+    held = (addresses.select("address", F.explode("items").alias("token")).join(known, "token")
             .groupBy("address").agg(F.array_sort(F.collect_list("token")).alias("held"))
             .groupBy("held").agg(F.count("*").alias("n")))
     return (saved(held, "clean-urls").select("held", "n", F.explode("held").alias("first"))
@@ -54,6 +53,26 @@ def _holding(addresses: DataFrame, sets: DataFrame) -> DataFrame:
             .groupBy("rule").agg(F.sum("n").alias("n_clean")))
 
 
+def _items(baskets: DataFrame, min_rows: int) -> DataFrame:
+    """Tokens that at least ``min_rows`` bad addresses hold; those always found together there are one ``item``.
+
+    ``tokens`` tells the item from clean addresses, of which ``n_clean`` hold them: one token
+    where it does that as well as all of the item's.  ``n_bad`` addresses hold the item.
+    """
+    held = baskets.filter("bad").select("address", F.explode("items").alias("token"))
+    where = [F.bit_xor(F.xxhash64("address", F.lit(seed))).alias(f"where{seed}") for seed in (1, 2)]
+    together = saved(held.groupBy("token").agg(F.count("*").alias("n_bad"), *where).filter(F.col("n_bad") >= min_rows)
+                     .groupBy("n_bad", "where1", "where2").agg(F.array_sort(F.collect_list("token")).alias("all"))
+                     .select(F.col("all")[0].alias("item"), "all", "n_bad"), "url-items")
+    tried = (together.select("item", F.explode("all").alias("first")).select("item", "first", F.array("first").alias("tokens"))
+             .union(together.filter(F.size("all") > 1).select("item", F.col("all")[0], "all"))
+             .withColumn("rule", F.struct("item", "tokens")))
+    counted = (tried.join(_holding(baskets.filter("not bad"), tried), "rule", "left")
+               .select("item", "tokens", F.coalesce("n_clean", F.lit(0)).alias("n_clean")))
+    best = counted.groupBy("item").agg(F.min(F.struct("n_clean", F.size("tokens").alias("size"), "tokens")).alias("best"))
+    return saved(together.join(best, "item").select("item", "n_bad", "best.tokens", "best.n_clean"), "counted-url-items")
+
+
 def mined_rules(labelled: DataFrame, url_col: str = "url", bad_col: str = "bad", min_rows: int = MIN_ROWS,
                 min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token sets whose addresses are mostly bad: ``tokens``, ``first``, ``confidence``, ``n_rows``.
@@ -62,30 +81,41 @@ def mined_rules(labelled: DataFrame, url_col: str = "url", bad_col: str = "bad",
     ones that do.  ``first`` is the token that the fewest bad addresses hold, under which
     the rule is indexed.  A rule is dropped when a part of its tokens already gives a rule
     at least as sure.  Addresses without a label are left out.
+
+    Sets are grown from items, not tokens: many copies of one long address hold one item,
+    where every subset of their tokens would be a set of its own.  Items that no clean
+    address holds are rules as they are, since no further token makes them surer.
     """
     baskets = saved(labelled.filter(F.col(bad_col).isNotNull())
-                    .select(url_tokens(F.col(url_col)).alias("items"), F.col(bad_col).alias("bad")), "labelled-urls")
-    bad = baskets.filter("bad").select("items")
-    n = bad.count()
-    if n < min_rows:
-        return baskets.sparkSession.createDataFrame(
-            [], "tokens array<string>, first string, confidence double, n_rows long")
-    # Half a row less, so that rounding never asks for one more.
-    model = FPGrowth(itemsCol="items", minSupport=max(min_rows - 0.5, 0) / n).fit(bad)
-    sets = saved(model.freqItemsets.select(F.array_sort("items").alias("tokens"), F.col("freq").alias("n_bad"))
-                 .withColumn("rule", F.monotonically_increasing_id()), "url-token-sets")
-    counts = sets.filter(F.size("tokens") == 1).select(F.col("tokens")[0].alias("token"), F.col("n_bad").alias("freq"))
-    first = (sets.select("rule", F.explode("tokens").alias("token")).join(counts, "token")
-             .groupBy("rule").agg(F.min_by("token", F.struct("freq", "token")).alias("first")))
-    sets = saved(sets.join(first, "rule"), "indexed-token-sets")
+                    .select(F.monotonically_increasing_id().alias("address"), url_tokens(F.col(url_col)).alias("items"),
+                            F.col(bad_col).alias("bad")), "labelled-urls")
+    items = _items(baskets, min_rows)
+    sets = items.filter("n_clean = 0").select(F.array("item").alias("items"), "n_bad")
+    # An item's name is one of its tokens, and stands for all of them.
+    unsure = saved(baskets.filter("bad").select("address", F.explode("items").alias("item"))
+                   .join(items.filter("n_clean > 0"), "item")
+                   .groupBy("address").agg(F.collect_list("item").alias("items")), "url-baskets")
+    n = unsure.count()
+    if n >= min_rows:
+        # Half a row less, so that rounding never asks for one more.
+        grown = FPGrowth(itemsCol="items", minSupport=max(min_rows - 0.5, 0) / n).fit(unsure).freqItemsets
+        sets = sets.union(grown.select(F.array_sort("items"), "freq"))
+    sets = saved(sets.withColumn("rule", F.monotonically_increasing_id()), "url-item-sets")
+    rarest = F.min(F.struct(F.col("of.n_bad"), F.col("of.tokens")[0].alias("token")))
+    tokens = (sets.select("rule", F.explode("items").alias("item"))
+              .join(items.select("item", F.struct("n_bad", "tokens").alias("of")), "item")
+              .groupBy("rule").agg(F.array_sort(F.flatten(F.collect_list("of.tokens"))).alias("tokens"),
+                                   rarest["token"].alias("first")))
+    sets = saved(sets.join(tokens, "rule"), "indexed-token-sets")
     n_rows = F.col("n_bad") + F.coalesce("n_clean", F.lit(0))
     found = saved(sets.join(_holding(baskets.filter("not bad"), sets), "rule", "left")
-                  .select("rule", "tokens", "first", (F.col("n_bad") / n_rows).alias("confidence"), n_rows.alias("n_rows"))
+                  .select("rule", "items", "tokens", "first", (F.col("n_bad") / n_rows).alias("confidence"),
+                          n_rows.alias("n_rows"))
                   .filter(F.col("confidence") >= min_confidence), "url-rules")
-    part = found.select(F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"))
-    # Every part that misses one token is looked up; parts of parts are rules in their turn.
-    parts = found.filter(F.size("tokens") > 1).select("rule", "confidence", F.explode(F.transform(
-        "tokens", lambda t: F.array_remove("tokens", t))).alias("part"))
+    part = found.select(F.col("items").alias("part"), F.col("confidence").alias("part_confidence"))
+    # Every part that misses one item is looked up; parts of parts are rules in their turn.
+    parts = found.filter(F.size("items") > 1).select("rule", "confidence", F.explode(F.transform(
+        "items", lambda t: F.array_remove("items", t))).alias("part"))
     covered = parts.join(part, "part").filter("part_confidence >= confidence").select("rule").distinct()
     return saved(found.join(covered, "rule", "left_anti")
                  .select("tokens", "first", "confidence", "n_rows"), "pruned-url-rules")
