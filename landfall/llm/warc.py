@@ -30,7 +30,7 @@ RECORD_FIELDS = ("record_id string, record_type string, target_uri string, paylo
 
 
 def revisits(pages: DataFrame, id_col: str = "page_id", payload_col: str = "html", min_bytes: int = 0) -> DataFrame:
-    """The pages (``revisit``) whose payload equals that of a page with a larger id (``response``).
+    """The pages (``revisit``) whose payload (``sha1``) equals that of a page with a larger id (``response``).
 
     Payloads under ``min_bytes`` are never revisits; null counts as empty.  Only digests
     are shuffled, and copies are counted inside each task first.
@@ -40,7 +40,7 @@ def revisits(pages: DataFrame, id_col: str = "page_id", payload_col: str = "html
                                  F.sha1(payload).alias("sha1")).filter(F.col("n") >= min_bytes), "payload-digests")
     groups = saved(digests.groupBy("sha1", "n").agg(F.max("revisit").alias("response"), F.count("*").alias("copies"))
                    .filter("copies > 1").drop("copies"), "payload-groups")
-    return digests.join(groups, ["sha1", "n"]).filter("revisit < response").select("revisit", "response")
+    return digests.join(groups, ["sha1", "n"]).filter("revisit < response").select("revisit", "sha1", "response").distinct()
 
 
 def _uri(record_id: str) -> str:
@@ -85,19 +85,25 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                    chunk_bytes: int = CHUNK_BYTES) -> None:
     """Write one record per page into a new folder of WARC files; copies become revisits.
 
-    Null payloads and addresses count as empty.  Rows that repeat an id give a record each.
+    Null payloads and addresses count as empty.  Rows that repeat an id, or lack one, give a
+    record each, whose name has a number after the id.
     """
     copies = saved(revisits(pages, id_col, payload_col, min_bytes), "page-revisits")
-    rows = (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
-                         F.col(payload_col).cast("binary").alias("payload"))
-            .join(copies.dropDuplicates(["revisit"]), F.col("id") == F.col("revisit"), "left")
-            .select(F.col("id").cast("string"), "url", "payload", F.col("response").cast("string").alias("refers_to")))
+    repeated = saved(pages.groupBy(F.col(id_col).alias("shared")).agg(F.count("*").alias("sharing")).filter("sharing > 1"),
+                     "repeated-page-ids")
+    payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit("").cast("binary"))
+    name = F.concat(F.coalesce(F.col("id").cast("string"), F.lit("")),
+                    F.when(F.col("sharing").isNull(), "").otherwise(F.concat(F.lit(":"), F.monotonically_increasing_id())))
+    rows = (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
+            .join(copies, (F.col("id") == F.col("revisit")) & (F.sha1("payload") == F.col("sha1")), "left")
+            .join(repeated, F.col("id").eqNullSafe(F.col("shared")), "left")
+            .select(name.alias("id"), "url", "payload", F.col("response").cast("string").alias("refers_to")))
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             made = (record for row in batch.itertuples(index=False) for record in page_records(
-                row.id if isinstance(row.id, str) else "", row.url if isinstance(row.url, str) else "",
-                row.payload or b"", row.refers_to if isinstance(row.refers_to, str) else None,
+                row.id, row.url if isinstance(row.url, str) else "",
+                row.payload, row.refers_to if isinstance(row.refers_to, str) else None,
                 segment_bytes, chunk_bytes))
             yield pd.DataFrame({"value": list(made)})
 
@@ -196,7 +202,7 @@ def _decoded(blocks: pd.Series) -> pd.DataFrame:
 
 
 def page_id_of(uri: Column) -> Column:
-    return F.nullif(F.regexp_extract(uri, r"^<urn:page:([^:>]*)>$", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(uri, r"^<urn:page:([^:>]*)(:\d+)?>$", 1), F.lit(""))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
