@@ -14,16 +14,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm import tokens
+from landfall.llm.common import saved
 
 # Words are known by themselves and by their first characters, this many.
 BEGINNINGS = (4, 5, 6, 7, 8)
-# The model is fitted in one task on at most this many labelled documents, chosen by a
-# hash of their ids.
-TRAINING_DOCUMENTS = 10_000
+# The model is fitted in one task on at most this many labelled documents and bytes of
+# text, chosen by a hash of their ids.  It takes some 25 bytes of memory for a byte of text.
+TRAINING_DOCUMENTS, TRAINING_BYTES = 10_000, 32_000_000
+# No id may fill more than this part of either bound.
+LARGEST_PART = 0.01
 # Steps that choose the features, under a penalty, and steps that then weigh them without it.
 CHOOSING_STEPS = 100
 WEIGHING_STEPS = 150
@@ -141,9 +144,23 @@ def fit(examples: Examples, n_features: int) -> tuple[np.ndarray, float]:
     return weighed(examples.telling(n_features, min_documents), n_features, sparsity)
 
 
-def sampled(labels: DataFrame, id_col: str = "doc_id", max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """At most ``max_documents`` rows of a table of labels, chosen by a hash of the id."""
-    return labels.orderBy(F.xxhash64(id_col), id_col).limit(max_documents)
+def sampled(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+            max_documents: int = TRAINING_DOCUMENTS, max_bytes: int = TRAINING_BYTES) -> DataFrame:
+    """Labelled documents to learn from: as many as fit both bounds, in order of a hash of their ids.
+
+    Ids whose texts fill more than a hundredth of a bound are left out, so one long text never
+    takes the place of many.  So are rows without an id.
+    """
+    sizes = (labelled.groupBy(F.col(id_col).alias("chosen"))
+             .agg(F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0)).alias("bytes"))
+             .filter(F.col("chosen").isNotNull() & (F.col("n") <= max(1, LARGEST_PART * max_documents))
+                     & (F.col("bytes") <= LARGEST_PART * max_bytes)))
+    order = [F.xxhash64("chosen"), "chosen"]
+    so_far = Window.partitionBy(F.lit(0)).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chosen = (sizes.orderBy(*order).limit(max_documents)
+              .select("chosen", F.sum("n").over(so_far).alias("documents"), F.sum("bytes").over(so_far).alias("bytes"))
+              .filter((F.col("documents") <= max_documents) & (F.col("bytes") <= max_bytes)))
+    return labelled.join(saved(chosen.select("chosen"), "training-documents"), F.col(id_col) == F.col("chosen"), "left_semi")
 
 
 def fitted(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -190,7 +207,7 @@ def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]
     """One row per document: its ``score`` (0 to 1) and the ``sentences`` that score over ``offending``.
 
     Null, empty and wordless texts have no sentence and score 0.  Rows are scored one by
-    one, so repeated ids, ties and extra columns make no difference.
+    one, so repeated ids, ties and extra columns make no difference.  A null id stays null.
     """
     used, values, bias = model
     schema = pa.schema([("id", pa.int64()), ("score", pa.float64()), ("sentences", pa.list_(pa.string()))])
