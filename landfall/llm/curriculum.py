@@ -141,15 +141,16 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
             .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), id_col))
 
 
-def mixed(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
+def mixed(docs: DataFrame, id_col: str = "doc_id", time_col: str | None = None, **settings) -> DataFrame:
     """The documents in training order, each as often as the plan takes it.
 
-    Returns the input's columns; rows are range-sorted by training time.  Rows that
-    repeat an id follow one plan.
+    Returns the input's columns, and the training time as ``time_col`` where that is given;
+    rows are range-sorted by it.  Rows that repeat an id follow one plan, so pass a column
+    that names each row where ids are missing or repeated.
     """
     plan = (mix_plan(docs, id_col, **settings).groupBy(F.col(id_col).alias("planned"))
             .agg(F.max("positions").alias("times"))
             .select("planned", F.explode("times").alias("time")))
     row = docs.select(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("row"))
     return (row.join(plan, F.col("id").eqNullSafe(F.col("planned")))
-            .orderBy("time", "id").select("row.*"))
+            .orderBy("time", "id").select("row.*", *([F.col("time").alias(time_col)] if time_col else [])))

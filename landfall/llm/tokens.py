@@ -23,6 +23,9 @@ SPACE[[32, 9, 10, 11, 12, 13]] = True
 # Everything in ASCII but letters and digits; bytes of other characters stay in words.
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
+# Everything in ASCII but letters.
+NOT_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit keys evenly (a bijection)."""
@@ -81,8 +84,20 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
         first = last
 
 
-def words(column: pa.Array, separators: np.ndarray = SPACE, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
-    """The words of every text of a column, with A-Z lower-cased."""
+def tail_starts(data: np.ndarray, start: np.ndarray, end: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    """Where a run of ``tails`` bytes that ends a word begins, for words with an ASCII letter or digit before it."""
+    body = np.maximum.accumulate(np.where(tails[data], 0, np.arange(1, len(data) + 1)))
+    cut = body[end - 1]
+    cut = cut[(cut > start) & (cut < end)]
+    return cut[(data[cut - 1] < 128) & ~NOT_ALPHANUMERIC[data[cut - 1]]]
+
+
+def words(column: pa.Array, separators: np.ndarray = SPACE, chunk_bytes: int = CHUNK_BYTES,
+          tails: np.ndarray | None = None) -> Iterator[Words]:
+    """The words of every text of a column, with A-Z lower-cased.
+
+    With ``tails``, a run of such bytes at a word's end is a word of its own.
+    """
     for first, offsets, data in text_chunks(column, chunk_bytes):
         data = _LOWER[data]
         inside = np.zeros(len(data) + 2, np.int8)
@@ -94,6 +109,9 @@ def words(column: pa.Array, separators: np.ndarray = SPACE, chunk_bytes: int = C
         cut = np.unique(heads[(inside[heads] == 1) & (inside[heads + 1] == 1)])
         start = np.sort(np.concatenate([np.flatnonzero(edges == 1), cut]))
         end = np.sort(np.concatenate([np.flatnonzero(edges == -1), cut]))
+        if tails is not None and len(start):
+            cut = tail_starts(data, start, end, tails)
+            start, end = np.sort(np.concatenate([start, cut])), np.sort(np.concatenate([end, cut]))
         key = range_keys(prefix_sums(data), start, end)
         doc = np.searchsorted(offsets, start, "right") - 1
         yield Words(first, len(offsets) - 1, data, doc, start, end, key)
