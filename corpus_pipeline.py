@@ -18,6 +18,8 @@ from landfall.plans.tables import read_table
 # Ids may be missing or repeated, so decisions name rows by a key of their own.  The first
 # stage writes it beside its input and the stages that drop documents pass it on.
 ROW = "pipeline_row"
+# When a document is trained on; the mix adds it, so that sequences are packed in that order.
+TIME = "training_time"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -64,12 +66,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in training order, each as often as the mix takes it."""
-    return curriculum.mixed(docs.drop(ROW))
+    return curriculum.mixed(_keyed(docs), ROW, TIME).drop(ROW)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing.packed_sequences(docs, tokenizer_path())
+    return packing.packed_sequences(docs, tokenizer_path(), order_col=TIME if TIME in docs.columns else None)
 
 
 STAGES = [

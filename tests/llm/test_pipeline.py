@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from landfall.llm import curriculum
 from landfall.llm.common import saved
 
 
@@ -43,3 +45,19 @@ def test_one_row_of_each_group_of_copies_stays(kept):
 
 def test_one_row_of_each_group_of_near_copies_stays(kept):
     assert sorted(str(i) for i, _ in kept[2]) == ["2", "5", "7", "None"]
+
+
+def test_rows_without_an_id_are_mixed_one_by_one(spark):
+    # Invented rows of one small and one large source; the small one is repeated.
+    rows = [(None, _text(i), "en", "b" if i < 20 else "a") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mix = corpus_pipeline.mix_sources(spark, docs, "")
+    plan = curriculum.mix_plan(docs.withColumn("n", F.monotonically_increasing_id()), "n")
+    assert mix.count() == plan.agg(F.sum("repeats")).first()[0]
+    taken = mix.groupBy("source").agg(F.sum(curriculum.n_words(F.col("text"))).alias("n"))
+    target = {r.source_size: r.target for r in plan.collect()}
+    # Both sources come within one document of their targets.
+    assert {r.source: r.n for r in taken.collect()} == {
+        "a": pytest.approx(target[60 * 60], abs=60), "b": pytest.approx(target[20 * 60], abs=60)}
+    times = [r[corpus_pipeline.TIME] for r in mix.collect()]
+    assert times == sorted(times)
