@@ -32,7 +32,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 3) == 1
     labels = read_table(spark, folder, "labels").filter(~held_out & F.col("toxic").isNotNull())
-    model = toxicity.fitted(toxicity.sampled(docs.join(labels.select("doc_id", "toxic"), "doc_id")))
+    labelled = docs.withColumn("n_bytes", F.octet_length("text")).join(labels.select("doc_id", "toxic"), "doc_id")
+    model = toxicity.fitted(toxicity.sampled(labelled, size_col="n_bytes"))
     return toxicity.toxicity_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
         "sentences")

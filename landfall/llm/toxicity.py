@@ -145,14 +145,19 @@ def fit(examples: Examples, n_features: int) -> tuple[np.ndarray, float]:
 
 
 def sampled(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-            max_documents: int = TRAINING_DOCUMENTS, max_bytes: int = TRAINING_BYTES) -> DataFrame:
+            max_documents: int = TRAINING_DOCUMENTS, max_bytes: int = TRAINING_BYTES,
+            size_col: str | None = None) -> DataFrame:
     """Labelled documents to learn from: as many as fit both bounds, in order of a hash of their ids.
 
     Ids whose texts fill more than a hundredth of a bound are left out, so one long text never
     takes the place of many.  So are rows without an id.
+
+    ``size_col`` names a column with the bytes of each text.  Where labels are joined to the
+    documents, take it before the join: then only sizes are shuffled until the choice is made.
     """
+    size = F.octet_length(text_col) if size_col is None else F.col(size_col)
     sizes = (labelled.groupBy(F.col(id_col).alias("chosen"))
-             .agg(F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0)).alias("bytes"))
+             .agg(F.count("*").alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes"))
              .filter(F.col("chosen").isNotNull() & (F.col("n") <= max(1, LARGEST_PART * max_documents))
                      & (F.col("bytes") <= LARGEST_PART * max_bytes)))
     order = [F.xxhash64("chosen"), "chosen"]

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from landfall.llm import toxicity
+from landfall.llm import queries, toxicity
 
 
 def _labelled(spark):
@@ -40,3 +40,30 @@ def test_the_sample_keeps_both_bounds(spark):
     assert len(by_rows) == 300 and all(r.text[0] == "x" for r in by_rows)
     everything = toxicity.sampled(docs, max_documents=100_000, max_bytes=10**9).collect()
     assert len(everything) == 1_200
+
+
+def test_only_sizes_are_shuffled_to_choose_the_sample(spark, tmp_path, monkeypatch):
+    texts = [(i, f"tree house {'zork' if i % 4 == 0 else 'river'}. Stone.") for i in range(60)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(60)], "doc_id long, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    plans, saved = [], toxicity.saved
+
+    def watched(df, label):
+        plans.append(df._jdf.queryExecution().sparkPlan())
+        return saved(df, label)
+
+    def joined(plan):
+        found = [plan.output().mkString(" ")] if "Join" in plan.nodeName() else []
+        return found + [x for i in range(plan.children().size()) for x in joined(plan.children().apply(i))]
+
+    monkeypatch.setattr(toxicity, "saved", watched)
+    # Labels of a large corpus are too many to broadcast.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert queries.toxicity_scores(spark, str(tmp_path)).count() == 60
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    columns = [x for plan in plans for x in joined(plan)]
+    assert columns and not any("text#" in x for x in columns)
