@@ -12,7 +12,7 @@ from landfall.plans import landing
 from landfall.plans.samples import FLAT_QUERY_LOG_SAMPLE, QUERY_LOG_SAMPLE, WIDER_QUERY_LOG_SAMPLE
 from landfall.sinks import journal
 from landfall.sinks.upkeep import merge_small_files
-from landfall.streaming.job import read_output, read_quarantine, start_landing_shared
+from landfall.streaming.job import parsed_records, prepare, read_output, read_quarantine, start_landing_shared
 from landfall.streaming.spec import LandingSpec
 from tests import rules
 from tests.support import data_folder, diff, normalised, spark_rows
@@ -78,6 +78,18 @@ def test_a_stop_between_the_outputs_loses_and_doubles_nothing(spark, scratch, mo
     assert got == aside, diff(aside, got)
 
 
+def test_a_batch_holds_bytes_of_unusable_deliveries_only(spark, scratch):
+    job = prepare(spark, LandingSpec(application_name="held", input_format="JSON", output_format="PARQUET",
+                                     output_path=f"{scratch}/out", sample='{"a": "", "b": ""}'))
+    payloads = {"good": '{"a": "x"}', "blank": " ", "mixed": '[{"a": "x"}, {"c": 1}]'}
+    records = spark.createDataFrame([(k, bytearray(v.encode())) for k, v in payloads.items()], "key string, data binary")
+    parsed = parsed_records(records, job)
+    assert parsed.columns == ["_rows", "_aside"]
+    aside = {len(r._rows): r._aside and (r._aside.key, bytes(r._aside.data).decode(), r._aside.reason) for r in parsed.collect()}
+    assert aside == {1: None, 0: ("blank", " ", "no_row"), 2: ("mixed", payloads["mixed"], "null_row")}
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_a_repeated_batch_lands_once_and_its_files_can_be_merged(spark, scratch):
     folder = data_folder("sf0.001")
     spec = LandingSpec(application_name="repeated", input_format="JSON", output_format="PARQUET", sample=QUERY_LOG_SAMPLE,
