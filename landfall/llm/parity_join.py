@@ -39,6 +39,8 @@ SIMILARITY_PERCENT = 80
 BAND_GROWTH = 1.4
 # Sketch words in a group, and how many of them may differ.
 GROUP_WORDS, SPARE_WORDS = 5, 2
+# Texts are cut into shingles in slices of about this many bytes, which bounds the memory of a task.
+SLICE_BYTES = 500_000
 # Signatures compared in one task, about.
 GROUP_SIGNATURES = 2_000_000
 # Words of the short sketch that every text has, whatever its size.
@@ -179,7 +181,7 @@ def _shingle_sets(docs: DataFrame, k: int) -> DataFrame:
     """Size, node, whole and short sketch of every document's set."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for w in tokens.words(batch.column(1)):
+            for w in tokens.words(batch.column(1), chunk_bytes=SLICE_BYTES):
                 key, doc = shingle_sets(w, k)
                 size = np.bincount(doc, minlength=w.n_docs)
                 yield pa.RecordBatch.from_pydict({
@@ -205,34 +207,44 @@ def shared_signatures(docs: DataFrame, k: int, percent: int, first_only: bool) -
     per_byte = per_group / (SPARE_WORDS + 1) * 2 * (100 - percent) / (100 + percent) / 3
     n_groups = max(1, math.ceil((n_bytes or 0) * per_byte / GROUP_SIGNATURES))
 
+    def dealt(slices: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        node, component, sign, of = (np.concatenate(x) for x in zip(*slices))
+        group = ((sign >> np.uint64(32)) % np.uint64(n_groups)).astype(np.int32)
+        sign = sign.astype(np.uint32)
+        order = np.lexsort((of, group))
+        sign, of, group = sign[order], of[order], group[order]
+        present, starts = np.unique(group, return_index=True)
+        runs, signs = [], []
+        for a, b in zip(starts, np.append(starts[1:], len(group))):
+            own, sizes = np.unique(of[a:b], return_counts=True)
+            run = np.empty(len(own), _RUN)
+            run["node"], run["component"], run["n"] = node[own], component[own], sizes
+            runs.append(run.tobytes())
+            signs.append(sign[a:b].tobytes())
+        return pa.RecordBatch.from_pydict({"group": pa.array(present, pa.int32()),
+                                           "runs": pa.array(runs, pa.binary()), "signs": pa.array(signs, pa.binary())})
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = batch.column(1)
             linked = np.asarray(known.is_valid())
             known = known.fill_null(0).to_numpy()
-            for w in tokens.words(batch.column(0)):
+            slices, n_docs, n_bytes = [], 0, 0
+            for w in tokens.words(batch.column(0), chunk_bytes=SLICE_BYTES):
                 key, doc = shingle_sets(w, k)
                 node = _set_keys(key, doc, w.n_docs)
                 here = slice(w.first, w.first + w.n_docs)
                 component = np.where(linked[here], known[here], node)
-                # Copies in one batch are signed once.
+                # Copies in one slice are signed once.
                 first = np.zeros(w.n_docs, bool)
                 first[np.unique(node, return_index=True)[1]] = True
                 sign, of = signatures(key[first[doc]], doc[first[doc]], w.n_docs, windows, first_only)
-                group = ((sign >> np.uint64(32)) % np.uint64(n_groups)).astype(np.int64)
-                sign = sign.astype(np.uint32)
-                order = np.lexsort((of, group))
-                sign, of, group = sign[order], of[order], group[order]
-                present, starts = np.unique(group, return_index=True)
-                runs, signs = [], []
-                for a, b in zip(starts, np.append(starts[1:], len(group))):
-                    own, sizes = np.unique(of[a:b], return_counts=True)
-                    run = np.empty(len(own), _RUN)
-                    run["node"], run["component"], run["n"] = node[own], component[own], sizes
-                    runs.append(run.tobytes())
-                    signs.append(sign[a:b].tobytes())
-                yield pa.RecordBatch.from_pydict({"group": pa.array(present, pa.int32()),
-                                                  "runs": pa.array(runs, pa.binary()), "signs": pa.array(signs, pa.binary())})
+                slices.append((node, component, sign, (of + n_docs).astype(np.int32)))
+                n_docs, n_bytes = n_docs + w.n_docs, n_bytes + len(w.data)
+                # Several slices leave together, as each row that is sent has a cost of its own.
+                if n_bytes >= tokens.CHUNK_BYTES or here.stop == len(batch):
+                    yield dealt(slices)
+                    slices, n_docs, n_bytes = [], 0, 0
 
     def meet(table: pa.Table) -> pa.Table:
         runs = np.frombuffer(b"".join(table["runs"].to_pylist()), _RUN)
