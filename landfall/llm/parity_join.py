@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm import tokens
-from landfall.llm.common import saved
+from landfall.llm.common import parted, saved
 from landfall.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -48,7 +48,6 @@ SHORT_WORDS = 8
 # Texts under one signature that are compared in one step, and such texts in one task.
 CELL_TEXTS, TASK_TEXTS = 4_000, 200_000
 _WORD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
-_RUN = np.dtype([("node", "<i8"), ("component", "<i8"), ("n", "<i4")])
 
 
 def shingle_sets(w: tokens.Words, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,6 +194,17 @@ def _shingle_sets(docs: DataFrame, k: int) -> DataFrame:
         measure, "id long, text_key long, n_shingles long, node long, sketch binary, short binary")
 
 
+def _packed_runs(node: np.ndarray, component: np.ndarray, n: np.ndarray) -> bytes:
+    """Texts with how many signatures each has; a text linked with nothing is its own component, which packs to zeros."""
+    return node.astype("<i8").tobytes() + (component ^ node).astype("<i8").tobytes() + n.astype("<i4").tobytes()
+
+
+def _unpacked_runs(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    sizes = [len(row) // 20 for row in rows]
+    node, other = (np.concatenate([np.frombuffer(row, "<i8", n, i * 8 * n) for row, n in zip(rows, sizes)]) for i in (0, 1))
+    return node, node ^ other, np.concatenate([np.frombuffer(row, "<i4", n, 16 * n) for row, n in zip(rows, sizes)])
+
+
 def shared_signatures(docs: DataFrame, k: int, percent: int, first_only: bool) -> DataFrame:
     """Which nodes share which signatures, where not all of them are in one ``component`` already.
 
@@ -217,9 +227,7 @@ def shared_signatures(docs: DataFrame, k: int, percent: int, first_only: bool) -
         runs, signs = [], []
         for a, b in zip(starts, np.append(starts[1:], len(group))):
             own, sizes = np.unique(of[a:b], return_counts=True)
-            run = np.empty(len(own), _RUN)
-            run["node"], run["component"], run["n"] = node[own], component[own], sizes
-            runs.append(run.tobytes())
+            runs.append(_packed_runs(node[own], component[own], sizes))
             signs.append(sign[a:b].tobytes())
         return pa.RecordBatch.from_pydict({"group": pa.array(present, pa.int32()),
                                            "runs": pa.array(runs, pa.binary()), "signs": pa.array(signs, pa.binary())})
@@ -247,17 +255,17 @@ def shared_signatures(docs: DataFrame, k: int, percent: int, first_only: bool) -
                     slices, n_docs, n_bytes = [], 0, 0
 
     def meet(table: pa.Table) -> pa.Table:
-        runs = np.frombuffer(b"".join(table["runs"].to_pylist()), _RUN)
+        nodes, components, n = _unpacked_runs(table["runs"].to_pylist())
         sign = np.frombuffer(b"".join(table["signs"].to_pylist()), np.uint32)
-        run = np.repeat(np.arange(len(runs), dtype=np.int32), runs["n"])
+        run = np.repeat(np.arange(len(nodes), dtype=np.int32), n)
         order = np.argsort(sign)
         sign, run = sign[order], run[order]
         new = np.concatenate([[True], sign[1:] != sign[:-1]])
         starts = np.flatnonzero(new)
-        component = runs["component"][run]
+        component = components[run]
         apart = np.minimum.reduceat(component, starts) != np.maximum.reduceat(component, starts)
         keep = apart[np.cumsum(new) - 1]
-        sign, node = sign[keep], runs["node"][run[keep]]
+        sign, node = sign[keep], nodes[run[keep]]
         order = np.lexsort((node, sign))
         sign, node = sign[order], node[order]
         once = np.ones(len(sign), bool)
@@ -381,7 +389,8 @@ def _links(docs: DataFrame, shared: DataFrame, sketches: DataFrame, links: DataF
     wanted = saved(wanted.select("node", F.col("id").alias("first"), "text_key"), "wanted-texts")
     # An id may have several texts; the key tells which one the node stands for.
     own = (F.col("id") == F.col("first")) & (F.xxhash64("text") == F.col("text_key"))
-    texts = saved(docs.join(wanted, own).select("node", "text")
+    likely, _ = parted(docs, wanted.select(F.col("first").alias("id")), "id")
+    texts = saved(likely.join(wanted, own).select("node", "text")
                   .dropDuplicates(["node"]), "candidate-texts")
     return saved(verified(near, texts, k, percent), "verified-links")
 
@@ -406,7 +415,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = _links(docs, shared, sketches, None, False, k, percent)
     linked = saved(components(links).join(sets.select("node", "id"), "node").groupBy("id")
                    .agg(F.min("component").alias("component")), "linked-documents")
-    shared = saved(shared_signatures(docs.join(linked, "id", "left"), k, percent, first_only=False), "shared-signatures")
+    likely, others = parted(docs, linked, "id")
+    known = likely.join(linked, "id", "left").unionByName(others.withColumn("component", F.lit(None).cast("long")))
+    shared = saved(shared_signatures(known, k, percent, first_only=False), "shared-signatures")
     for every_pair in (False, True):
         links = links.union(_links(docs, shared, sketches, links, every_pair, k, percent))
     # An id with several texts ties their sets together.

@@ -41,3 +41,35 @@ def test_copies_are_found_across_slices_in_little_memory(spark, monkeypatch):
         tracemalloc.stop()
         assert peak < 40_000_000
     assert len(signing) == 2
+
+
+def _shuffled_bytes(plan):
+    """What all exchanges of an executed plan wrote."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return _shuffled_bytes(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return _shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("shuffleBytesWritten").value() if name == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_texts_without_a_candidate_are_not_shuffled(spark, monkeypatch):
+    r = random.Random(5)
+    texts = [r.randbytes(2_000).hex(" ") for _ in range(1_000)]
+    texts[-10:] = [text + " tail" for text in texts[:10]]  # near copies
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    save, found = parity_join.saved, []
+    monkeypatch.setattr(parity_join, "saved", lambda df, label: found.append((label, df)) or save(df, label))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = {x.doc_id: x.component_id for x in parity_join.near_duplicates(docs).collect()}
+        sent = []
+        for df in [df for label, df in found if label == "candidate-texts"]:
+            df.collect()
+            sent.append(_shuffled_bytes(df._jdf.queryExecution().executedPlan()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {i: i - 990 if i >= 990 else i for i in range(1_000)}
+    assert 0 < max(sent) < sum(map(len, texts)) / 5
