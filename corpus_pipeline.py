@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import block_names, curriculum, divergence, packing, parity_join
-from landfall.llm.common import saved
+from landfall.llm.common import parted, saved
 from landfall.llm.queries import tokenizer_path
 from landfall.plans.tables import read_table
 
@@ -32,11 +32,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose row is not among the dropped ones.
 
-    Only the dropped keys are joined, so texts stay where they are while that list is small
-    enough for Spark to broadcast.
+    Only documents that may be dropped are joined with that list; the texts of all others stay
+    where they are.
     """
-    dropped = saved(dropped.select(F.col(ROW).alias("dropped")), "dropped-documents")
-    return docs.join(dropped, F.col(ROW) == F.col("dropped"), "left_anti")
+    dropped = saved(dropped.select(ROW), "dropped-documents")
+    likely, others = parted(docs, dropped, ROW)
+    return others.unionByName(likely.join(dropped, ROW, "left_anti").select(docs.columns))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import tracemalloc
 import pyarrow as pa
 
 from landfall.llm import parity_join
+from tests.support import shuffled_bytes
 
 N = 2_400
 
@@ -43,17 +44,6 @@ def test_copies_are_found_across_slices_in_little_memory(spark, monkeypatch):
     assert len(signing) == 2
 
 
-def _shuffled_bytes(plan):
-    """What all exchanges of an executed plan wrote."""
-    name = plan.getClass().getSimpleName()
-    if name == "AdaptiveSparkPlanExec":
-        return _shuffled_bytes(plan.executedPlan())
-    if name.endswith("QueryStageExec"):
-        return _shuffled_bytes(plan.plan())
-    own = plan.metrics().apply("shuffleBytesWritten").value() if name == "ShuffleExchangeExec" else 0
-    return own + sum(_shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
-
-
 def test_texts_without_a_candidate_are_not_shuffled(spark, monkeypatch):
     r = random.Random(5)
     texts = [r.randbytes(2_000).hex(" ") for _ in range(1_000)]
@@ -68,7 +58,7 @@ def test_texts_without_a_candidate_are_not_shuffled(spark, monkeypatch):
         sent = []
         for df in [df for label, df in found if label == "candidate-texts"]:
             df.collect()
-            sent.append(_shuffled_bytes(df._jdf.queryExecution().executedPlan()))
+            sent.append(shuffled_bytes(df._jdf.queryExecution().executedPlan()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert got == {i: i - 990 if i >= 990 else i for i in range(1_000)}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from landfall.llm import curriculum
 from landfall.llm.common import saved
+from tests.support import shuffled_bytes
 
 
 def _text(seed):
@@ -61,3 +62,17 @@ def test_rows_without_an_id_are_mixed_one_by_one(spark):
         "a": pytest.approx(target[60 * 60], abs=60), "b": pytest.approx(target[20 * 60], abs=60)}
     times = [r[corpus_pipeline.TIME] for r in mix.collect()]
     assert times == sorted(times)
+
+
+def test_only_texts_that_may_be_dropped_are_shuffled(spark):
+    r = random.Random(6)
+    rows = [(i, r.randbytes(3_000).hex()) for i in range(1_000)]  # invented texts that hardly compress
+    docs = spark.createDataFrame(rows, f"{corpus_pipeline.ROW} long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = corpus_pipeline._without(docs, docs.filter(F.col(corpus_pipeline.ROW) % 50 == 0))
+        assert sorted(tuple(x) for x in left.collect()) == [x for x in rows if x[0] % 50]
+        assert shuffled_bytes(left._jdf.queryExecution().executedPlan()) < 1_500_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -67,3 +67,14 @@ def diff(expected: collections.Counter, got: collections.Counter, limit: int = 5
     lines += [f"  missing {k}" for k in list(missing)[:limit]]
     lines += [f"  extra   {k}" for k in list(extra)[:limit]]
     return "\n".join(lines)
+
+
+def shuffled_bytes(plan):
+    """What all exchanges of an executed plan wrote."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return shuffled_bytes(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("shuffleBytesWritten").value() if name == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
