@@ -26,6 +26,20 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_in_buckets(df: DataFrame, key: str, label: str) -> DataFrame:
+    """Like ``saved``, with rows in buckets by ``key``, so that grouping by it shuffles none of them.
+
+    Spark keeps buckets only for tables with a name, which is dropped again; the files stay.
+    """
+    spark, path = df.sparkSession, run_folder(df.sparkSession, label)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name, format="parquet")
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def parted(rows: DataFrame, keys: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Rows whose column ``name`` may be among the keys' one, and rows for which it is not.
 
